@@ -343,3 +343,13 @@ def persons_per_state_approx(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("customer_state")
         .agg(F.approx_count_distinct("customer_unique_id", 0.002).cast("bigint").alias("persons_estimate"))
     )
+
+
+def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard panel for the default filter, with both CSV exports written."""
+    from rfmlens.plans.dashboard import build_dashboard, export_dashboard, panel_measures
+
+    wb = _wb(spark, folder)
+    panels = build_dashboard(wb.rfm, wb.facts, _DEFAULT)
+    export_dashboard(panels, new_run_folder(spark, prefix="dashboard"))
+    return panel_measures(panels)
