@@ -1,26 +1,31 @@
-"""Exact and approximate quartiles of integer metrics, computed without a single-task merge.
+"""Exact and approximate quantiles of integer metrics, computed without a single-task merge.
 
 Spark's ``percentile`` aggregate merges one value-to-count map in a single task, which fails
 once a metric (such as money in cents) has a distinct value per person. The exact method here
 keeps every task's work bounded whatever the row count:
 
 1. count rows per distinct ``(metric, value)`` (hash aggregate with map-side combine);
-2. group the distinct values into at most ``2**20`` consecutive integer ranges per metric and
-   prefix-sum the range totals (a window over at most ``2**20`` rows per metric);
-3. locate the ranges holding the two ranks around each wanted position ``(n - 1) p``;
-4. rank the distinct values inside those few ranges only (each spans at most
-   ``ceil(range / 2**20)`` integers) and interpolate linearly.
+2. map each value to an order-preserving bucket: values below ``2**16`` are their own bucket,
+   larger ones share a bucket with the values that agree in their top 16 bits, so a bucket
+   spans at most ``2**(bits - 16)`` integers and a metric has at most about 1.6 million
+   buckets; prefix-sum the bucket totals per metric with one window;
+3. keep the buckets holding the ranks ``floor((n - 1) p)`` and ``ceil((n - 1) p)``;
+4. rank the distinct values inside those few buckets only, and interpolate linearly.
+
+When a size check shows that every metric has at most ``single_task_limit`` distinct values,
+the counts go instead to Spark's ``percentile`` aggregate with frequencies, whose per-metric
+map is then bounded; this saves several stages on small inputs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
-_COARSE_BUCKETS = 1 << 20
+_EXACT_BITS = 16
 
 
 def _long_values(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -33,64 +38,87 @@ def _long_values(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return stacked.select("_mv.metric", "_mv.v").where(F.col("v").isNotNull())
 
 
+def bucket_of(v: Column) -> Column:
+    """An order-preserving bucket id of a bigint: ``a < b`` implies ``bucket(a) <= bucket(b)``.
+
+    For ``u >= 0`` with ``k`` significant bits, ``k <= 16`` keeps ``u`` itself; otherwise the
+    bucket is the block of ``2**(k - 16)`` consecutive integers sharing ``u``'s top 16 bits.
+    Negative values mirror the non-negative ones below zero.
+    """
+    u = F.when(v >= 0, v).otherwise(-v - 1)
+    # Significant bits of u, from its binary text; 0 needs no shift.
+    shift = F.greatest(F.length(F.bin(u)) - _EXACT_BITS, F.lit(0))
+    half = 1 << (_EXACT_BITS - 1)
+    top = F.call_function("shiftright", u, shift)
+    g = F.when(shift == 0, u).otherwise(F.lit(2 * half) + (shift - 1) * half + (top - half))
+    return F.when(v >= 0, g).otherwise(-g - 1)
+
+
+SINGLE_TASK_LIMIT = 2_000_000
+
+
 def exact_quantiles(
-    df: DataFrame, metrics: Sequence[str], probabilities: Sequence[float] = QUARTILES
+    df: DataFrame,
+    metrics: Sequence[str],
+    probabilities: Sequence[float] = QUARTILES,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Exact linear-interpolation percentiles of integer columns.
 
     Returns ``(metric, p, value)``: for ``n`` non-null values sorted ascending and
     ``h = (n - 1) p``, ``value = v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
-    Metrics without values get no rows.
+    Metrics without values get no rows. ``single_task_limit`` bounds the distinct values a
+    single task may merge (0 always takes the distributed path).
     """
+    probs = [float(p) for p in probabilities]
     counts = _long_values(df, metrics).groupBy("metric", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    stats = counts.groupBy("metric").agg(
-        F.sum("cnt").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    if single_task_limit > 0:
+        widest = counts.groupBy("metric").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
+        if widest is not None and widest <= single_task_limit:
+            merged = counts.groupBy("metric").agg(F.percentile("v", probs, F.col("cnt")).alias("qs"))
+            return merged.select("metric", F.posexplode("qs").alias("i", "value")).select(
+                "metric", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "value"
+            )
+    return _distributed_quantiles(counts.withColumn("c", bucket_of(F.col("v"))), probs)
+
+
+def _distributed_quantiles(counts: DataFrame, probs: list[float]) -> DataFrame:
+    coarse = counts.groupBy("metric", "c").agg(F.sum("cnt").alias("bc"))
+    per_metric = Window.partitionBy("metric")
+    running = per_metric.orderBy("c").rowsBetween(Window.unboundedPreceding, 0)
+    coarse = (
+        coarse.withColumn("end", F.sum("bc").over(running))
+        .withColumn("n", F.sum("bc").over(per_metric))
+        .withColumn("start", F.col("end") - F.col("bc"))
     )
-    stats = stats.withColumn(
-        "width",
-        F.greatest(F.lit(1).cast("bigint"), F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(_COARSE_BUCKETS)).cast("bigint")),
+    wanted = F.array(
+        *[F.floor((F.col("n") - 1) * F.lit(p)).cast("bigint") for p in probs],
+        *[F.ceil((F.col("n") - 1) * F.lit(p)).cast("bigint") for p in probs],
     )
-    probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    targets = (
-        stats.select("metric", "n", F.explode(probs).alias("p"))
-        .withColumn("h", (F.col("n") - 1) * F.col("p"))
-        .withColumn("r_lo", F.floor("h").cast("bigint"))
-        .withColumn("r_hi", F.ceil("h").cast("bigint"))
-    )
-    ranks = targets.select("metric", F.explode(F.array("r_lo", "r_hi")).alias("rank")).distinct()
-
-    bucketed = counts.join(F.broadcast(stats.select("metric", "lo", "width")), "metric").withColumn(
-        "c", F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("bigint")
+    hit = (
+        coarse.select("metric", "c", "start", "end", "n", F.explode(F.array_distinct(wanted)).alias("rank"))
+        .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end")))
+        .groupBy("metric", "c", "start", "n")
+        .agg(F.collect_list("rank").alias("ranks"))
     )
-    coarse = bucketed.groupBy("metric", "c").agg(F.sum("cnt").alias("bc"))
-    running = Window.partitionBy("metric").orderBy("c").rowsBetween(Window.unboundedPreceding, 0)
-    coarse = coarse.withColumn("end", F.sum("bc").over(running)).withColumn(
-        "start", F.col("end") - F.col("bc")
-    )
-    # At most two buckets per wanted position, so this side is a handful of rows.
-    hit = coarse.join(
-        F.broadcast(ranks),
-        (coarse.metric == ranks.metric) & (ranks["rank"] >= coarse.start) & (ranks["rank"] < coarse.end),
-    ).select(coarse.metric, coarse.c, coarse.start, ranks["rank"])
-
-    in_hit = bucketed.join(F.broadcast(hit.select("metric", "c", "start").distinct()), ["metric", "c"])
-    fine = Window.partitionBy("metric", "c").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    in_hit = in_hit.withColumn("v_end", F.col("start") + F.sum("cnt").over(fine)).withColumn(
+    inside = counts.join(F.broadcast(hit), ["metric", "c"])
+    by_value = Window.partitionBy("metric", "c").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("v_end", F.col("start") + F.sum("cnt").over(by_value)).withColumn(
         "v_start", F.col("v_end") - F.col("cnt")
     )
-    located = in_hit.join(
-        F.broadcast(hit.select("metric", "c", "rank")), ["metric", "c"]
-    ).where((F.col("rank") >= F.col("v_start")) & (F.col("rank") < F.col("v_end")))
-    at_rank = located.select("metric", "rank", F.col("v").alias("value"))
-
-    lo = at_rank.select("metric", F.col("rank").alias("r_lo"), F.col("value").alias("v_lo"))
-    hi = at_rank.select("metric", F.col("rank").alias("r_hi"), F.col("value").alias("v_hi"))
-    result = targets.join(F.broadcast(lo), ["metric", "r_lo"]).join(F.broadcast(hi), ["metric", "r_hi"])
-    frac = F.col("h") - F.col("r_lo")
-    return result.select(
-        "metric",
-        "p",
-        (F.col("v_lo").cast("double") + frac * (F.col("v_hi") - F.col("v_lo")).cast("double")).alias("value"),
+    located = (
+        inside.select("metric", "n", "v", "v_start", "v_end", F.explode("ranks").alias("rank"))
+        .where((F.col("rank") >= F.col("v_start")) & (F.col("rank") < F.col("v_end")))
+        .groupBy("metric", "n")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
+    )
+    h = (F.col("n") - 1) * F.col("p")
+    lo = F.floor(h).cast("bigint")
+    hi = F.ceil(h).cast("bigint")
+    v_lo = F.element_at("at", lo).cast("double")
+    v_hi = F.element_at("at", hi).cast("double")
+    return located.select("metric", "n", "at", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")).select(
+        "metric", "p", (v_lo + (h - lo) * (v_hi - v_lo)).alias("value")
     )
 
 
