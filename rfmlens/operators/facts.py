@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rfmlens import schemas
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
+from rfmlens.operators.joins import HOT_ROWS, hot_keys, salted_lookup_join
 from rfmlens.operators.totals import item_totals, payment_totals
 from rfmlens.sources.tables import RawTables
 
@@ -20,20 +21,20 @@ def assemble_order_facts(
     customers_clean: DataFrame,
     payments_agg: DataFrame,
     items_agg: DataFrame,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Join delivered order rows to per-order totals and to the clean customer table.
 
     Both per-order tables are already hash-partitioned on ``order_id`` by their own
     aggregation, so the two ``order_id`` joins share one exchange of the order rows. The inner
     join to payments drops unpaid orders. The account lookup is a many-to-one left join on
-    ``customer_id``; adaptive execution broadcasts the customer side when its measured size
-    allows and otherwise splits the hot guest-account partition (skew join).
+    ``customer_id``: accounts with at least ``hot_rows`` delivered rows (the guest account)
+    are spread over several tasks by a salted join, and adaptive execution may still
+    broadcast the customer side when its measured size allows.
     """
-    facts = (
-        delivered.join(payments_agg, "order_id", "inner")
-        .join(items_agg, "order_id", "left")
-        .join(customers_clean, "customer_id", "left")
-    )
+    by_order = delivered.join(payments_agg, "order_id", "inner").join(items_agg, "order_id", "left")
+    hot = hot_keys(delivered.select("customer_id"), "customer_id", hot_rows)
+    facts = salted_lookup_join(by_order, customers_clean, "customer_id", hot, ["order_id"], "left")
     return facts.select(
         "order_id",
         "customer_id",
@@ -46,11 +47,12 @@ def assemble_order_facts(
     )
 
 
-def order_facts(raw: RawTables) -> DataFrame:
+def order_facts(raw: RawTables, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Clean and join the four raw exports into the order fact table."""
     return assemble_order_facts(
         delivered_orders(raw.orders),
         clean_customers(raw.customers),
         payment_totals(raw.payments),
         item_totals(raw.lines),
+        hot_rows,
     )

@@ -1,0 +1,65 @@
+"""A many-to-one lookup join that keeps hot keys from landing whole on one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with at least this many rows on the many side is split across tasks.
+HOT_ROWS = 2_000_000
+# Target rows per salt of a hot key, and the most salts one key may take.
+ROWS_PER_SALT = 1_000_000
+MAX_SALTS = 1024
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Keys with at least ``hot_rows`` rows, and how many salts each should be spread over.
+
+    A hash aggregate with map-side combine. At most ``rows / hot_rows`` keys qualify, so the
+    result is small enough to broadcast whatever the data size (a billion rows and the
+    default threshold give at most 500 keys).
+    """
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= hot_rows)
+        .select(
+            key,
+            F.least(F.ceil(F.col("_rows") / F.lit(rows_per_salt)), F.lit(MAX_SALTS)).cast("int").alias("_salts"),
+        )
+    )
+
+
+def salted_lookup_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot: DataFrame,
+    salt_columns: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """Join ``left`` to ``right`` (at most one row per key) with hot keys spread over salts.
+
+    ``hot`` is the output of :func:`hot_keys`. A hot key's left rows get a salt from a hash of
+    ``salt_columns`` (deterministic, so a retried task salts the same way) and its single right
+    row is repeated once per salt; every other key keeps salt 0. The equi-join on
+    ``(key, salt)`` then spreads each hot key over ``_salts`` shuffle partitions.
+    """
+    flags = F.broadcast(hot)
+    salted_left = left.join(flags, key, "left").withColumn(
+        "_salt",
+        F.when(
+            F.col("_salts").isNotNull(),
+            F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.col("_salts")),
+        ).otherwise(F.lit(0)).cast("int"),
+    ).drop("_salts")
+    salted_right = right.join(flags, key, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)).otherwise(F.array(F.lit(0)))
+        ),
+    ).drop("_salts")
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

@@ -350,6 +350,7 @@ def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     from rfmlens.plans.dashboard import build_dashboard, export_dashboard, panel_measures
 
     wb = _wb(spark, folder)
-    panels = build_dashboard(wb.rfm, wb.facts, _DEFAULT)
-    export_dashboard(panels, new_run_folder(spark, prefix="dashboard"))
+    out = new_run_folder(spark, prefix="dashboard")
+    panels = build_dashboard(wb.rfm, wb.facts, out, _DEFAULT)
+    export_dashboard(panels, out)
     return panel_measures(panels)

@@ -10,21 +10,33 @@ from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.facts import assemble_order_facts
 from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
+from rfmlens.plans.storage import join_path, new_run_folder, write_parquet
 from rfmlens.sources.tables import RawTables, read_raw_parquet, require_all
 
 
 class Workbench:
     """Raw tables of one folder, plus the facts and scores derived from them.
 
-    The fact table and the per-person metrics feed many panels and are each read several
-    times by one plan (snapshot, quartiles, scores, cohorts), so they are checkpointed to
-    the shared checkpoint folder once: later plans read compact files instead of re-running
-    the joins, and a lost executor cannot force a re-run from the raw exports.
+    The fact table, the per-person metrics and the scores feed many panels and are each read
+    several times by one plan (snapshot, quartiles, scores, cohorts), so each is written once
+    as a Parquet table in a fresh folder under the shared checkpoint folder. Later plans read
+    those files with column pruning and filter pushdown instead of re-running the joins, and
+    a lost executor cannot force a re-run from the raw exports.
     """
 
-    def __init__(self, spark: SparkSession, raw: RawTables):
+    def __init__(self, spark: SparkSession, raw: RawTables, work_dir: str | None = None):
         self.spark = spark
         self.raw = raw
+        self._work_dir = work_dir
+
+    @cached_property
+    def work_dir(self) -> str:
+        return self._work_dir or new_run_folder(self.spark, prefix="work")
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        path = join_path(self.work_dir, name)
+        write_parquet(df, path)
+        return self.spark.read.parquet(path)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Workbench":
@@ -50,12 +62,12 @@ class Workbench:
     def facts(self) -> DataFrame:
         require_all(self.raw)
         built = assemble_order_facts(self.delivered, self.customers_clean, self.payments_agg, self.items_agg)
-        return built.checkpoint(eager=True)
+        return self._stored("order_facts", built)
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return rfm_metrics(self.facts).checkpoint(eager=True)
+        return self._stored("rfm_metrics", rfm_metrics(self.facts))
 
     @cached_property
     def rfm(self) -> DataFrame:
-        return score_customers(self.metrics).checkpoint(eager=True)
+        return self._stored("rfm", score_customers(self.metrics))

@@ -1,0 +1,32 @@
+"""The salted lookup join equals a plain join, with and without hot keys."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from rfmlens.operators.facts import order_facts
+from rfmlens.operators.joins import hot_keys, salted_lookup_join
+from rfmlens.sources import read_raw_parquet
+from tests.conftest import data_root
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3, 10**9])
+def test_salted_join_equals_plain_join(spark, hot_rows):
+    # Made-up rows: one key holds most left rows, a null key, and a key missing on the right.
+    left = spark.createDataFrame(
+        [(i, "hot" if i % 4 else f"k{i % 7}") for i in range(200)] + [(500, None), (501, "missing")],
+        "id int, k string",
+    )
+    right = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(7)], "k string, v string")
+    hot = hot_keys(left, "k", hot_rows, rows_per_salt=10)
+    got = salted_lookup_join(left, right, "k", hot, ["id"]).select("id", "k", "v")
+    want = left.join(right, "k", "left").select("id", "k", "v")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_facts_same_with_forced_salting(spark):
+    raw = read_raw_parquet(spark, f"{data_root()}/odd")
+    plain = order_facts(raw)
+    salted = order_facts(raw, hot_rows=2)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    assert hot_keys(raw.orders.where(F.col("order_status") == "delivered"), "customer_id", 2).count() > 0
