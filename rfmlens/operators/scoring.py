@@ -145,7 +145,13 @@ def rfm_segments(facts: DataFrame, exact: bool = True, accuracy: int = 10_000) -
     return score_customers(rfm_metrics(facts), exact=exact, accuracy=accuracy)
 
 
+def wallclock_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime or ISO text, independent of the session zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def rfm_as_of(facts: DataFrame, cutoff, score: Callable[[DataFrame], DataFrame] = rfm_segments) -> DataFrame:
     """Score persons on the fact rows purchased strictly before ``cutoff`` only."""
-    before = facts.where(F.col(schemas.PURCHASE_TS) < F.lit(cutoff).cast("timestamp_ntz"))
+    before = facts.where(F.col(schemas.PURCHASE_TS) < wallclock_literal(cutoff))
     return score(before)

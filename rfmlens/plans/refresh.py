@@ -11,7 +11,7 @@ from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.facts import assemble_order_facts
 from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
-from rfmlens.plans.storage import join_path, path_exists, write_parquet
+from rfmlens.plans.storage import join_path, path_exists, write_all_counted, write_parquet, write_parquet_counted
 from rfmlens.sources.tables import RawTables, require_all
 
 STAGES = ("customers_clean", "payments_agg", "items_agg", "order_facts", "rfm")
@@ -30,10 +30,6 @@ class MissingFactTableError(FileNotFoundError):
     """Scoring was asked to run on a fact table that does not exist."""
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
-
-
 def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str) -> RefreshResult:
     """Write customers_clean, payments_agg, items_agg and order_facts under ``out_dir``.
 
@@ -48,17 +44,14 @@ def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str) -> Refr
         "payments_agg": payment_totals(raw.payments),
         "items_agg": item_totals(raw.lines),
     }
-    for name, df in side.items():
-        result.paths[name] = join_path(out_dir, name)
-        write_parquet(df, result.paths[name])
+    result.paths.update({name: join_path(out_dir, name) for name in side})
+    result.row_counts.update(write_all_counted({name: (df, result.paths[name]) for name, df in side.items()}))
     stored = {name: spark.read.parquet(path) for name, path in result.paths.items()}
     facts = assemble_order_facts(
         delivered_orders(raw.orders), stored["customers_clean"], stored["payments_agg"], stored["items_agg"]
     )
     result.paths["order_facts"] = join_path(out_dir, "order_facts")
-    write_parquet(facts, result.paths["order_facts"])
-    for name, path in result.paths.items():
-        result.row_counts[name] = _count(spark, path)
+    result.row_counts["order_facts"] = write_parquet_counted(facts, result.paths["order_facts"])
     return result
 
 
@@ -77,8 +70,7 @@ def score_order_facts(spark: SparkSession, facts_path: str, out_dir: str, exact:
     write_parquet(rfm_metrics(facts), metrics_path)
     scored = score_customers(spark.read.parquet(metrics_path), exact=exact)
     result.paths["rfm"] = join_path(out_dir, "rfm")
-    write_parquet(scored, result.paths["rfm"])
-    result.row_counts["rfm"] = _count(spark, result.paths["rfm"])
+    result.row_counts["rfm"] = write_parquet_counted(scored, result.paths["rfm"])
     return result
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _COMMIT_MARK = "_SUCCESS"
 
@@ -43,15 +46,16 @@ def join_path(*parts: str) -> str:
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory); a job
-    never falls back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Without
+    one, intermediate tables go under the session's warehouse folder, which a cluster also
+    names as shared storage; a job never picks a temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        root = join_path(spark.conf.get("spark.sql.warehouse.dir"), "_rfmlens_work")
     return root
 
 
@@ -64,6 +68,24 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_parquet_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` and return its row count, observed during the write (no second pass)."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
+def write_all_counted(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; return each one's row count.
+
+    The jobs share the session's executors, so small writes fill cores a single job
+    would leave idle. Any failure propagates after all jobs have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write_parquet_counted, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class VersionedTable:
     """A table stored as numbered, immutable versions ``<root>/v=<n>``.
 

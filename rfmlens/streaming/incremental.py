@@ -9,8 +9,6 @@ instead of applying its rows twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -259,5 +257,3 @@ def read_stream_folder(spark: SparkSession, folder: str, schema: str, files_per_
     """A streaming DataFrame over Parquet files arriving in ``folder``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-
-StreamBuilder = Callable[[SparkSession], DataFrame]
