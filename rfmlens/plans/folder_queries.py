@@ -119,7 +119,7 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.snapshot(_wb(spark, folder).facts)
+    return scoring.snapshot(_wb(spark, folder).facts_plan)
 
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,15 +158,15 @@ def filter_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_states(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.filter_states(_wb(spark, folder).facts, _DEFAULT.states)
+    return cohorts.filter_states(_wb(spark, folder).facts_plan, _DEFAULT.states)
 
 
 def filter_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.filter_dates(_wb(spark, folder).facts, _DEFAULT.start, _DEFAULT.end)
+    return cohorts.filter_dates(_wb(spark, folder).facts_plan, _DEFAULT.start, _DEFAULT.end)
 
 
 def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.filter_orders(_wb(spark, folder).facts, _DEFAULT)
+    return cohorts.filter_orders(_wb(spark, folder).facts_plan, _DEFAULT)
 
 
 def cohort(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +180,7 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.purchase_date_bounds(_wb(spark, folder).facts)
+    return cohorts.purchase_date_bounds(_wb(spark, folder).facts_plan)
 
 
 # -- report panels --------------------------------------------------------------------------
@@ -232,15 +232,15 @@ def top_customers_per_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_trend(_wb(spark, folder).facts, _DEFAULT)
+    return reports.daily_trend(_wb(spark, folder).facts_plan, _DEFAULT)
 
 
 def daily_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_trend_by_state(_wb(spark, folder).facts, _DEFAULT)
+    return reports.daily_trend_by_state(_wb(spark, folder).facts_plan, _DEFAULT)
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_trend(_wb(spark, folder).facts, _DEFAULT)
+    return reports.monthly_trend(_wb(spark, folder).facts_plan, _DEFAULT)
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +279,7 @@ def order_status_values(spark: SparkSession, folder: str) -> DataFrame:
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
     return profiling.null_counts(
-        {schemas.PAYMENTS: wb.raw.payments, schemas.LINES: wb.raw.lines, "order_facts": wb.facts}
+        {schemas.PAYMENTS: wb.raw.payments, schemas.LINES: wb.raw.lines, "order_facts": wb.facts_plan}
     )
 
 
@@ -289,7 +289,7 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return profiling.table_profile({**wb.raw.as_dict(), "order_facts": wb.facts})
+    return profiling.table_profile({**wb.raw.as_dict(), "order_facts": wb.facts_plan})
 
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +302,7 @@ def input_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return quality.orphan_orders(wb.facts, wb.raw.customers)
+    return quality.orphan_orders(wb.facts_plan, wb.raw.customers)
 
 
 def unpaid_delivered_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,7 +312,7 @@ def unpaid_delivered_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_item_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return quality.payment_item_mismatch(wb.facts, wb.items_agg)
+    return quality.payment_item_mismatch(wb.facts_plan, wb.items_agg)
 
 
 def conflicting_customer_records(spark: SparkSession, folder: str) -> DataFrame:

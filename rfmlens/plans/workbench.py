@@ -59,10 +59,15 @@ class Workbench:
         return delivered_orders(self.raw.orders)
 
     @cached_property
-    def facts(self) -> DataFrame:
+    def facts_plan(self) -> DataFrame:
+        """The fact table as a lazy plan, for queries that read it once."""
         require_all(self.raw)
-        built = assemble_order_facts(self.delivered, self.customers_clean, self.payments_agg, self.items_agg)
-        return self._stored("order_facts", built)
+        return assemble_order_facts(self.delivered, self.customers_clean, self.payments_agg, self.items_agg)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """The fact table written once, for queries that read it several times."""
+        return self._stored("order_facts", self.facts_plan)
 
     @cached_property
     def metrics(self) -> DataFrame:
