@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with DuckDB reference statements."""
+"""Order-insensitive comparison of Spark results with expected DuckDB statements."""
 
 from __future__ import annotations
 

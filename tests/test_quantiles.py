@@ -1,4 +1,4 @@
-"""Exact quantiles against a brute-force reference, and approximate ones against their bound."""
+"""Exact quantiles against brute force, and approximate ones against their bound."""
 
 import math
 import random

@@ -1,4 +1,4 @@
-"""Every folder query equals its DuckDB reference statement, on clean and on odd data."""
+"""Every folder query equals its expected DuckDB statement, on clean and on odd data."""
 
 import os
 
@@ -71,7 +71,7 @@ FOLDERS = ("sf0.001", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     func, statement = CASES[name]
     path = os.path.join(data_root(), folder)
     assert_same_rows(func(spark, path), duckdb_over(path), statement)

@@ -1,4 +1,4 @@
-"""Queries without an exact reference statement, checked by brute force or by their error bound."""
+"""Queries without an exact expected statement, checked by brute force or by their error bound."""
 
 import os
 
