@@ -22,6 +22,7 @@ def assemble_order_facts(
     payments_agg: DataFrame,
     items_agg: DataFrame,
     hot_rows: int = HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join delivered order rows to per-order totals and to the clean customer table.
 
@@ -30,10 +31,12 @@ def assemble_order_facts(
     join to payments drops unpaid orders. The account lookup is a many-to-one left join on
     ``customer_id``: accounts with at least ``hot_rows`` delivered rows (the guest account)
     are spread over several tasks by a salted join, and adaptive execution may still
-    broadcast the customer side when its measured size allows.
+    broadcast the customer side when its measured size allows. ``hot`` may carry those
+    accounts precomputed (see :func:`hot_accounts`).
     """
     by_order = delivered.join(payments_agg, "order_id", "inner").join(items_agg, "order_id", "left")
-    hot = hot_keys(delivered.select("customer_id"), "customer_id", hot_rows)
+    if hot is None:
+        hot = hot_accounts(delivered, hot_rows)
     facts = salted_lookup_join(by_order, customers_clean, "customer_id", hot, ["order_id"], "left")
     return facts.select(
         "order_id",
@@ -47,6 +50,11 @@ def assemble_order_facts(
     )
 
 
+def hot_accounts(delivered: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Accounts with at least ``hot_rows`` delivered order rows, with their salt counts."""
+    return hot_keys(delivered.select("customer_id"), "customer_id", hot_rows)
+
+
 def order_facts(raw: RawTables, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Clean and join the four raw exports into the order fact table."""
     return assemble_order_facts(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
-from rfmlens.operators.facts import assemble_order_facts
+from rfmlens.operators.facts import assemble_order_facts, hot_accounts
 from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
 from rfmlens.plans.storage import join_path, path_exists, write_all_counted, write_parquet, write_parquet_counted
@@ -33,9 +33,9 @@ class MissingFactTableError(FileNotFoundError):
 def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str) -> RefreshResult:
     """Write customers_clean, payments_agg, items_agg and order_facts under ``out_dir``.
 
-    The three side tables are written first and the fact join reads them back, so each is
-    computed once and the join starts from compact, order-keyed files. Row counts come from
-    the written files.
+    The three side tables and the (tiny) table of hot accounts are written first, as
+    concurrent jobs, and the fact join reads them back, so each is computed once and the join
+    starts from compact, order-keyed files. Row counts are observed during the writes.
     """
     require_all(raw)
     result = RefreshResult(out_dir)
@@ -45,10 +45,20 @@ def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str) -> Refr
         "items_agg": item_totals(raw.lines),
     }
     result.paths.update({name: join_path(out_dir, name) for name in side})
-    result.row_counts.update(write_all_counted({name: (df, result.paths[name]) for name, df in side.items()}))
+    delivered = delivered_orders(raw.orders)
+    hot_path = join_path(out_dir, "_hot_accounts")
+    jobs = {name: (df, result.paths[name]) for name, df in side.items()}
+    jobs["_hot_accounts"] = (hot_accounts(delivered), hot_path)
+    counts = write_all_counted(jobs)
+    counts.pop("_hot_accounts")
+    result.row_counts.update(counts)
     stored = {name: spark.read.parquet(path) for name, path in result.paths.items()}
     facts = assemble_order_facts(
-        delivered_orders(raw.orders), stored["customers_clean"], stored["payments_agg"], stored["items_agg"]
+        delivered,
+        stored["customers_clean"],
+        stored["payments_agg"],
+        stored["items_agg"],
+        hot=spark.read.parquet(hot_path),
     )
     result.paths["order_facts"] = join_path(out_dir, "order_facts")
     result.row_counts["order_facts"] = write_parquet_counted(facts, result.paths["order_facts"])

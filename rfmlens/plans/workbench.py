@@ -10,6 +10,7 @@ from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.facts import assemble_order_facts
 from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
+from rfmlens.plans.refresh import build_order_facts
 from rfmlens.plans.storage import join_path, new_run_folder, write_parquet
 from rfmlens.sources.tables import RawTables, read_raw_parquet, require_all
 
@@ -66,8 +67,13 @@ class Workbench:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """The fact table written once, for queries that read it several times."""
-        return self._stored("order_facts", self.facts_plan)
+        """The fact table written once, for queries that read it several times.
+
+        Built by the refresh job's fact stage: side tables and hot accounts are written as
+        concurrent jobs, then the fact join reads them back.
+        """
+        built = build_order_facts(self.spark, self.raw, join_path(self.work_dir, "facts_stage"))
+        return self.spark.read.parquet(built.paths["order_facts"])
 
     @cached_property
     def metrics(self) -> DataFrame:
