@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 # Settings the plans rely on: adaptive execution re-plans joins from measured sizes (a side
 # is broadcast only when its shuffled size is under the threshold), splits skewed join
 # partitions such as the guest account's, and coalesces small shuffle partitions. Wall-clock
-# timestamps are typed without a zone.
+# timestamps are typed without a zone. Streaming state (one entry per order) lives in RocksDB,
+# off the JVM heap, so it can grow past executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

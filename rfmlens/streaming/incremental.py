@@ -17,7 +17,7 @@ from rfmlens.functions import amount_or_zero, parse_wallclock, blank_to_null
 from rfmlens.operators.cleaning import DELIVERED
 from rfmlens.operators.scoring import score_customers
 from rfmlens.operators.upserts import pick_per_key
-from rfmlens.plans.storage import VersionedTable, join_path
+from rfmlens.plans.storage import VersionedTable, join_path, path_exists
 
 _PERSON = "customer_unique_id"
 
@@ -148,13 +148,16 @@ def run_incremental_facts(
     """Keep the order fact table (and optionally the daily trend and scores) current.
 
     ``orders`` and ``payments`` are streaming DataFrames of raw rows; ``customers_clean`` and
-    ``items_agg`` are the static clean customers and per-order line totals. Each micro-batch
+    ``items_agg`` are the static clean customers and per-order line totals, written once under
+    ``root`` when the job starts. Each micro-batch
     receives the per-order states that changed, rebuilds those orders' fact rows and replaces
     them in the stored table; late payments and re-sent delivered rows therefore update rows
     in place, whatever their delay.
     """
     spark = orders.sparkSession
     store = IncrementalFacts(spark, root)
+    customers_clean = _stored_once(customers_clean, join_path(root, "static", "customers_clean"))
+    items_agg = _stored_once(items_agg, join_path(root, "static", "items_agg"))
     state = per_order_state(orders, payments)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -181,6 +184,17 @@ def run_incremental_facts(
     return store
 
 
+def _stored_once(df: DataFrame, path: str) -> DataFrame:
+    """Write a static input once per job folder so micro-batches read it instead of recomputing it.
+
+    A restarted job finds the table already written and reads it back unchanged.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, join_path(path, "_SUCCESS")):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _update_daily(store: IncrementalFacts, facts: DataFrame, touched: DataFrame, batch_id: int) -> None:
     """Recompute the days whose fact rows changed and replace them in the daily table."""
     days = touched.where(F.col(schemas.PURCHASE_TS).isNotNull()).select(
