@@ -1,6 +1,6 @@
 """Command line: run the refresh job over a folder of raw Parquet exports.
 
-    python -m rfmlens refresh --raw <folder> --out <folder> [--no-save] [--no-score]
+    python -m rfmlens refresh --raw <folder> --out <folder> [--no-save] [--no-score] [--partition-by-month]
     python -m rfmlens check --raw <folder>
 
 ``refresh`` writes customers_clean, payments_agg, items_agg, order_facts and rfm under
@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True)
     run.add_argument("--no-save", action="store_true", help="do not keep the fact and side tables")
     run.add_argument("--no-score", action="store_true", help="skip scoring")
+    run.add_argument("--partition-by-month", action="store_true", help="partition the fact table by purchase month")
     check = sub.add_parser("check", help="report required and optional input columns")
     check.add_argument("--raw", required=True)
     args = parser.parse_args(argv)
@@ -38,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
         rows = [r.asDict() for r in input_schema_report(spark, raw.as_dict()).collect()]
         print(json.dumps(rows, indent=1))
         return 0 if all(r["present"] for r in rows if r["required"]) else 1
-    result = refresh.full_refresh(spark, raw, args.out, save=not args.no_save, score=not args.no_score)
+    result = refresh.full_refresh(
+        spark, raw, args.out, save=not args.no_save, score=not args.no_score, partition_by_month=args.partition_by_month
+    )
     print(json.dumps({"folder": result.folder, "row_counts": result.row_counts}))
     return 0
 

@@ -41,17 +41,34 @@ def filter_dates(facts: DataFrame, start=None, end=None) -> DataFrame:
     """Fact rows whose purchase calendar date lies in ``[start, end]``; null times never pass.
 
     Written as a comparison of the timestamp with the bounds' midnights so the predicate
-    reaches a Parquet scan of a stored fact table as a range filter.
+    reaches a Parquet scan of a stored fact table as a range filter. When the facts carry the
+    ``purchase_month`` partition column (see :func:`with_purchase_month`), the bounds are also
+    applied to it, so a scan of a month-partitioned table skips whole partitions.
     """
     ts = F.col(schemas.PURCHASE_TS)
     cond = ts.isNotNull()
+    month = F.col(PURCHASE_MONTH) if PURCHASE_MONTH in facts.columns else None
     if start is not None:
-        cond = cond & (ts >= F.lit(start).cast("date").cast("timestamp_ntz"))
+        first = F.lit(start).cast("date")
+        cond = cond & (ts >= first.cast("timestamp_ntz"))
+        if month is not None:
+            cond = cond & (month >= F.trunc(first, "month"))
     if end is not None:
-        cond = cond & (ts < F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz"))
+        last = F.lit(end).cast("date")
+        cond = cond & (ts < F.date_add(last, 1).cast("timestamp_ntz"))
+        if month is not None:
+            cond = cond & (month <= F.trunc(last, "month"))
     return facts.where(cond)
 
 
+PURCHASE_MONTH = "purchase_month"
+
+
+def with_purchase_month(facts: DataFrame) -> DataFrame:
+    """The facts with ``purchase_month`` (first day of the purchase month), for partitioned writes."""
+    return facts.withColumn(PURCHASE_MONTH, F.trunc(F.to_date(schemas.PURCHASE_TS), "month"))
+
+
 def filter_orders(facts: DataFrame, flt: ReportFilter = ReportFilter()) -> DataFrame:
     """Fact rows passing the state and date filter, with their purchase date added."""
     kept = filter_dates(filter_states(facts, flt.states), flt.start, flt.end)

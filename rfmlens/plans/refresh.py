@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
+from rfmlens.operators.cohorts import PURCHASE_MONTH, with_purchase_month
 from rfmlens.operators.facts import assemble_order_facts, hot_accounts
 from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
@@ -30,12 +31,14 @@ class MissingFactTableError(FileNotFoundError):
     """Scoring was asked to run on a fact table that does not exist."""
 
 
-def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str) -> RefreshResult:
+def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str, partition_by_month: bool = False) -> RefreshResult:
     """Write customers_clean, payments_agg, items_agg and order_facts under ``out_dir``.
 
     The three side tables and the (tiny) table of hot accounts are written first, as
     concurrent jobs, and the fact join reads them back, so each is computed once and the join
     starts from compact, order-keyed files. Row counts are observed during the writes.
+    With ``partition_by_month`` the fact table is written partitioned by ``purchase_month``
+    (null for rows without a valid purchase time), so date-filtered reads prune partitions.
     """
     require_all(raw)
     result = RefreshResult(out_dir)
@@ -61,7 +64,12 @@ def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str) -> Refr
         hot=spark.read.parquet(hot_path),
     )
     result.paths["order_facts"] = join_path(out_dir, "order_facts")
-    result.row_counts["order_facts"] = write_parquet_counted(facts, result.paths["order_facts"])
+    if partition_by_month:
+        result.row_counts["order_facts"] = write_parquet_counted(
+            with_purchase_month(facts), result.paths["order_facts"], partition_by=[PURCHASE_MONTH]
+        )
+    else:
+        result.row_counts["order_facts"] = write_parquet_counted(facts, result.paths["order_facts"])
     return result
 
 
@@ -74,7 +82,7 @@ def score_order_facts(spark: SparkSession, facts_path: str, out_dir: str, exact:
     """
     if not path_exists(spark, facts_path):
         raise MissingFactTableError(f"order fact table not found: {facts_path}")
-    facts = spark.read.parquet(facts_path)
+    facts = spark.read.parquet(facts_path).drop(PURCHASE_MONTH)
     result = RefreshResult(out_dir)
     metrics_path = join_path(out_dir, "rfm_metrics")
     write_parquet(rfm_metrics(facts), metrics_path)
@@ -85,7 +93,12 @@ def score_order_facts(spark: SparkSession, facts_path: str, out_dir: str, exact:
 
 
 def full_refresh(
-    spark: SparkSession, raw: RawTables, out_dir: str, save: bool = True, score: bool = True
+    spark: SparkSession,
+    raw: RawTables,
+    out_dir: str,
+    save: bool = True,
+    score: bool = True,
+    partition_by_month: bool = False,
 ) -> RefreshResult:
     """Build facts and side tables from ``raw`` and score them, all inside ``out_dir``.
 
@@ -96,7 +109,7 @@ def full_refresh(
     """
     require_all(raw)
     facts_dir = out_dir if save else join_path(out_dir, "_work")
-    built = build_order_facts(spark, raw, facts_dir)
+    built = build_order_facts(spark, raw, facts_dir, partition_by_month)
     result = RefreshResult(out_dir)
     if save:
         result.paths.update(built.paths)

@@ -68,10 +68,13 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_parquet_counted(df: DataFrame, path: str) -> int:
+def write_parquet_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` and return its row count, observed during the write (no second pass)."""
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return int(seen.get["rows"])
 
 

@@ -103,3 +103,25 @@ def test_export_round_trip_keeps_types_and_skips_empty(spark):
     out = os.path.join(_fresh(), "empty_csv")
     empty = export_and_read_back(spark, facts.limit(0), out)
     assert empty.count() == 0 and not path_exists(spark, out)
+
+
+def test_month_partitioned_facts_prune_and_agree(spark):
+    from rfmlens.filters import ReportFilter
+    from rfmlens.operators import cohorts, reports
+
+    raw = read_raw_parquet(spark, os.path.join(data_root(), "odd"))
+    flat = refresh.build_order_facts(spark, raw, os.path.join(_fresh(), "flat"))
+    parted = refresh.build_order_facts(spark, raw, os.path.join(_fresh(), "parted"), partition_by_month=True)
+    assert flat.row_counts == parted.row_counts
+    a = spark.read.parquet(flat.paths["order_facts"])
+    b = spark.read.parquet(parted.paths["order_facts"])
+    flt = ReportFilter(start="2017-03-15", end="2017-05-02")
+    got = cohorts.filter_orders(b, flt).drop("purchase_month")
+    _same(got, cohorts.filter_orders(a, flt))
+    _same(reports.daily_trend(b, flt), reports.daily_trend(a, flt))
+    plan = cohorts.filter_dates(b, flt.start, flt.end)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan
+    scored = refresh.score_order_facts(spark, parted.paths["order_facts"], _fresh())
+    assert scored.row_counts["rfm"] == spark.read.parquet(
+        refresh.score_order_facts(spark, flat.paths["order_facts"], _fresh()).paths["rfm"]
+    ).count()
