@@ -405,3 +405,57 @@ SELECT """ + ", ".join(
     f"CASE WHEN {c} IN ('NA', 'N/A', 'NULL', 'null', 'None', 'nan', '') THEN NULL ELSE {c} END AS {c}"
     for c in ("order_id", "customer_id", "order_status") + _TS_COLS
 ) + ", ingested_at FROM purchase_orders"
+
+
+def _columns(ddl: str) -> list[str]:
+    return [part.strip().split(" ", 1)[0] for part in ddl.split(",")]
+
+
+_PAYMENT_COLS = _columns(
+    "order_id string, payment_sequential int, payment_type string, payment_installments int, "
+    "payment_value string, ingested_at timestamp_ntz"
+)
+_LINE_COLS = _columns(
+    "order_id string, order_item_id int, product_id string, seller_id string, "
+    "shipping_limit_date string, price string, freight_value string"
+)
+NULL_COUNTS = f"WITH {FACTS_CTES}\n" + "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) AS null_count FROM {table}"
+    for table, cols in (
+        ("order_payments", _PAYMENT_COLS),
+        ("order_lines", _LINE_COLS),
+        ("order_facts", [c.strip() for c in _FACT_COLS.split(",")]),
+    )
+    for col in cols
+)
+
+# Columns a refresh reads per raw table, and whether each is required.
+_INPUT_COLUMNS = (
+    ("customer_records", "customer_id", True),
+    ("customer_records", "customer_unique_id", True),
+    ("customer_records", "customer_state", True),
+    ("purchase_orders", "order_id", True),
+    ("purchase_orders", "customer_id", True),
+    ("purchase_orders", "order_purchase_timestamp", True),
+    ("purchase_orders", "order_status", False),
+    ("purchase_orders", "order_approved_at", False),
+    ("purchase_orders", "order_delivered_carrier_date", False),
+    ("purchase_orders", "order_delivered_customer_date", False),
+    ("purchase_orders", "order_estimated_delivery_date", False),
+    ("order_payments", "order_id", True),
+    ("order_payments", "payment_value", True),
+    ("order_payments", "payment_type", False),
+    ("order_lines", "order_id", True),
+    ("order_lines", "price", False),
+    ("order_lines", "freight_value", False),
+)
+INPUT_SCHEMA_VALIDATION = (
+    "WITH wanted(table_name, column_name, required) AS (VALUES "
+    + ", ".join(f"('{t}', '{c}', {str(r).upper()})" for t, c, r in _INPUT_COLUMNS)
+    + """)
+SELECT w.table_name, w.column_name, w.required,
+       EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = w.table_name AND c.column_name = w.column_name) AS present
+FROM wanted w"""
+)

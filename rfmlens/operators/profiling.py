@@ -91,6 +91,11 @@ def preview(df: DataFrame, rows: int = 5) -> DataFrame:
     return df.orderBy(*[_quoted(c).asc_nulls_first() for c in df.columns]).limit(rows)
 
 
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct exact values of ``column`` (null included) in ascending order, nulls first."""
+    return df.select(column).distinct().orderBy(F.col(column).asc_nulls_first())
+
+
 def value_counts(df: DataFrame, column: str, count_name: str = "row_count") -> DataFrame:
     """Rows per distinct exact value of ``column``, null as its own value."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))

@@ -125,3 +125,19 @@ def test_month_partitioned_facts_prune_and_agree(spark):
     assert scored.row_counts["rfm"] == spark.read.parquet(
         refresh.score_order_facts(spark, flat.paths["order_facts"], _fresh()).paths["rfm"]
     ).count()
+
+
+def test_stored_tables_read_back_from_csv(spark):
+    from rfmlens.operators import profiling, scoring
+    from rfmlens.sources.csv_io import export_csv, read_order_facts, read_scored_persons
+
+    facts = order_facts(raw_tables(spark))
+    scored = scoring.rfm_segments(facts)
+    root = _fresh()
+    assert export_csv(facts, os.path.join(root, "facts")) and export_csv(scored, os.path.join(root, "rfm"))
+    _same(read_order_facts(spark, os.path.join(root, "facts"), fmt="csv"), facts)
+    back = read_scored_persons(spark, os.path.join(root, "rfm"), fmt="csv")
+    _same(back, scored)
+    assert dict(back.dtypes)["RFM_Score"] == "string"
+    states = [r[0] for r in profiling.distinct_values(facts, "customer_state").collect()]
+    assert states == [None, "MG", "RJ", "SP"]

@@ -64,6 +64,8 @@ CASES = {
     "conflicting_customer_records": (q.conflicting_customer_records, sql.CONFLICTING_CUSTOMER_RECORDS),
     "multi_state_persons": (q.multi_state_persons, sql.MULTI_STATE_PERSONS),
     "repeated_order_rows": (q.repeated_order_rows, sql.REPEATED_ORDER_ROWS),
+    "null_counts": (q.null_counts, sql.NULL_COUNTS),
+    "input_schema_validation": (q.input_schema_validation, sql.INPUT_SCHEMA_VALIDATION),
 }
 
 FOLDERS = ("sf0.001", "odd")
