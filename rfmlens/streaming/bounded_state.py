@@ -1,0 +1,103 @@
+"""Per-order streaming state that is dropped once an order can receive no more rows.
+
+The default per-order aggregate keeps every order's state forever. When the sources promise
+that an order's rows arrive within a lateness horizon of each other (payments and re-sent
+delivered rows up to 60 days late), this variant keeps the same per-order values with an
+event-time timeout: the state of an order is removed once the watermark on ``ingested_at``
+has passed its latest row by the horizon, so state holds only orders still inside it.
+
+The per-group update is a small pandas helper run by ``applyInPandasWithState``: Spark
+groups, shuffles, checkpoints and times out the state; the helper only adds one batch of
+an order's rows to its three state values.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rfmlens import schemas
+from rfmlens.functions import amount_or_zero, parse_wallclock, to_cents
+from rfmlens.operators.cleaning import DELIVERED
+
+_OUTPUT = (
+    "order_id string, payment_cents bigint, payment_rows bigint, "
+    "delivered_rows array<struct<customer_id:string,ts:timestamp_ntz>>"
+)
+_STATE = "payment_cents bigint, payment_rows bigint, delivered_json string, last_ms bigint"
+
+
+def _events(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    status = F.col("order_status") if "order_status" in orders.columns else F.lit(DELIVERED)
+    event_time = F.col("ingested_at").cast("timestamp_ltz")
+    order_rows = orders.select(
+        "order_id",
+        event_time.alias("event_time"),
+        F.unix_millis(event_time).alias("event_ms"),
+        F.when(status == DELIVERED, F.lit(1)).otherwise(F.lit(0)).alias("is_delivered"),
+        F.col("customer_id"),
+        parse_wallclock(schemas.PURCHASE_TS).alias("ts"),
+        F.lit(0).cast("bigint").alias("cents"),
+        F.lit(0).alias("is_payment"),
+    )
+    payment_rows = payments.select(
+        "order_id",
+        event_time.alias("event_time"),
+        F.unix_millis(event_time).alias("event_ms"),
+        F.lit(0).alias("is_delivered"),
+        F.lit(None).cast("string").alias("customer_id"),
+        F.lit(None).cast("timestamp_ntz").alias("ts"),
+        to_cents(amount_or_zero("payment_value")).alias("cents"),
+        F.lit(1).alias("is_payment"),
+    )
+    return order_rows.unionByName(payment_rows).where(F.col("order_id").isNotNull())
+
+
+def _update(key, batches: Iterator[pd.DataFrame], state: GroupState, horizon_ms: int) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
+    cents, rows, delivered_json, last_ms = state.get if state.exists else (0, 0, "[]", 0)
+    delivered = json.loads(delivered_json)
+    for pdf in batches:
+        cents += int(pdf["cents"].sum())
+        rows += int(pdf["is_payment"].sum())
+        kept = pdf[pdf["is_delivered"] == 1]
+        for cid, ts in zip(kept["customer_id"], kept["ts"]):
+            delivered.append([None if pd.isna(cid) else cid, None if pd.isna(ts) else pd.Timestamp(ts).isoformat()])
+        last_ms = max(last_ms, int(pdf["event_ms"].max()))
+    state.update((cents, rows, json.dumps(delivered), last_ms))
+    state.setTimeoutTimestamp(last_ms + horizon_ms)
+    yield pd.DataFrame(
+        {
+            "order_id": [key[0]],
+            "payment_cents": [cents],
+            "payment_rows": [rows],
+            "delivered_rows": [[{"customer_id": c, "ts": None if t is None else pd.Timestamp(t)} for c, t in delivered]],
+        }
+    )
+
+
+def per_order_state_bounded(orders: DataFrame, payments: DataFrame, lateness_days: int = 60) -> DataFrame:
+    """As the default per-order aggregate, with each order's state dropped after the horizon."""
+    horizon_ms = (lateness_days + 1) * 86_400_000
+
+    def update(key, batches, state):
+        yield from _update(key, batches, state, horizon_ms)
+
+    # Watermarks need a zoned timestamp; the zone only shifts event time by hours.
+    events = _events(orders, payments).withWatermark("event_time", f"{lateness_days + 1} days")
+    stateful = events.groupBy("order_id").applyInPandasWithState(
+        update, _OUTPUT, _STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
+    return stateful.select(
+        "order_id",
+        (F.col("payment_cents").cast(schemas.MONEY) / 100).cast(schemas.MONEY).alias("payment_value"),
+        "payment_rows",
+        "delivered_rows",
+    )

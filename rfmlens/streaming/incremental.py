@@ -133,6 +133,7 @@ class IncrementalFacts:
         self.daily = VersionedTable(spark, join_path(root, "daily_trend"))
         self.persons = VersionedTable(spark, join_path(root, "person_metrics"))
         self.scored = VersionedTable(spark, join_path(root, "rfm"))
+        self.last_progress: dict | None = None
 
 
 def run_incremental_facts(
@@ -144,6 +145,7 @@ def run_incremental_facts(
     checkpoint: str,
     with_daily_trend: bool = False,
     with_scores: bool = False,
+    lateness_days: int | None = None,
 ) -> IncrementalFacts:
     """Keep the order fact table (and optionally the daily trend and scores) current.
 
@@ -152,13 +154,19 @@ def run_incremental_facts(
     ``root`` when the job starts. Each micro-batch
     receives the per-order states that changed, rebuilds those orders' fact rows and replaces
     them in the stored table; late payments and re-sent delivered rows therefore update rows
-    in place, whatever their delay.
+    in place, whatever their delay. With ``lateness_days`` set, per-order state is dropped once
+    no row of the order can still arrive (see :mod:`rfmlens.streaming.bounded_state`).
     """
     spark = orders.sparkSession
     store = IncrementalFacts(spark, root)
     customers_clean = _stored_once(customers_clean, join_path(root, "static", "customers_clean"))
     items_agg = _stored_once(items_agg, join_path(root, "static", "items_agg"))
-    state = per_order_state(orders, payments)
+    if lateness_days is None:
+        state = per_order_state(orders, payments)
+    else:
+        from rfmlens.streaming.bounded_state import per_order_state_bounded
+
+        state = per_order_state_bounded(orders, payments, lateness_days)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         previous = store.facts.read_before(batch_id)
@@ -178,9 +186,10 @@ def run_incremental_facts(
         if with_scores:
             _update_scores(store, current, touched, batch_id)
 
-    _run(
+    query = _run(
         state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     )
+    store.last_progress = query.lastProgress
     return store
 
 
