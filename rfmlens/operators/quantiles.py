@@ -62,18 +62,24 @@ def exact_quantiles(
     metrics: Sequence[str],
     probabilities: Sequence[float] = QUARTILES,
     single_task_limit: int = SINGLE_TASK_LIMIT,
+    distinct_hint: int | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation percentiles of integer columns.
 
     Returns ``(metric, p, value)``: for ``n`` non-null values sorted ascending and
     ``h = (n - 1) p``, ``value = v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
     Metrics without values get no rows. ``single_task_limit`` bounds the distinct values a
-    single task may merge (0 always takes the distributed path).
+    single task may merge (0 always takes the distributed path). ``distinct_hint``, an
+    estimate of the largest number of distinct values of any metric observed while the input
+    was written, replaces the size-check job; a 20 % margin covers its estimation error.
     """
     probs = [float(p) for p in probabilities]
     counts = _long_values(df, metrics).groupBy("metric", "v").agg(F.count(F.lit(1)).alias("cnt"))
     if single_task_limit > 0:
-        widest = counts.groupBy("metric").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
+        if distinct_hint is not None:
+            widest = int(distinct_hint * 1.2)
+        else:
+            widest = counts.groupBy("metric").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
         if widest is not None and widest <= single_task_limit:
             merged = counts.groupBy("metric").agg(F.percentile("v", probs, F.col("cnt")).alias("qs"))
             return merged.select("metric", F.posexplode("qs").alias("i", "value")).select(

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.cohorts import PURCHASE_MONTH, with_purchase_month
 from rfmlens.operators.facts import assemble_order_facts, hot_accounts
-from rfmlens.operators.scoring import rfm_metrics, score_customers
+from rfmlens.operators.scoring import metric_distinct_estimates, rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
-from rfmlens.plans.storage import join_path, path_exists, write_all_counted, write_parquet, write_parquet_counted
+from rfmlens.plans.storage import (
+    join_path,
+    path_exists,
+    write_all_counted,
+    write_parquet_counted,
+    write_parquet_observed,
+)
 from rfmlens.sources.tables import RawTables, require_all
 
 STAGES = ("customers_clean", "payments_agg", "items_agg", "order_facts", "rfm")
@@ -85,8 +91,9 @@ def score_order_facts(spark: SparkSession, facts_path: str, out_dir: str, exact:
     facts = spark.read.parquet(facts_path).drop(PURCHASE_MONTH)
     result = RefreshResult(out_dir)
     metrics_path = join_path(out_dir, "rfm_metrics")
-    write_parquet(rfm_metrics(facts), metrics_path)
-    scored = score_customers(spark.read.parquet(metrics_path), exact=exact)
+    observed = write_parquet_observed(rfm_metrics(facts), metrics_path, *metric_distinct_estimates())
+    hint = max(v for k, v in observed.items() if k.startswith("distinct_"))
+    scored = score_customers(spark.read.parquet(metrics_path), exact=exact, distinct_hint=hint)
     result.paths["rfm"] = join_path(out_dir, "rfm")
     result.row_counts["rfm"] = write_parquet_counted(scored, result.paths["rfm"])
     return result

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.facts import assemble_order_facts
-from rfmlens.operators.scoring import rfm_metrics, score_customers
+from rfmlens.operators.scoring import metric_distinct_estimates, rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
 from rfmlens.plans.refresh import build_order_facts
-from rfmlens.plans.storage import join_path, new_run_folder, write_parquet
+from rfmlens.plans.storage import join_path, new_run_folder, write_parquet, write_parquet_observed
 from rfmlens.sources.tables import RawTables, read_raw_parquet, require_all
 
 
@@ -77,8 +77,12 @@ class Workbench:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return self._stored("rfm_metrics", rfm_metrics(self.facts))
+        path = join_path(self.work_dir, "rfm_metrics")
+        observed = write_parquet_observed(rfm_metrics(self.facts), path, *metric_distinct_estimates())
+        self._distinct_hint = max(v for k, v in observed.items() if k.startswith("distinct_"))
+        return self.spark.read.parquet(path)
 
     @cached_property
     def rfm(self) -> DataFrame:
-        return self._stored("rfm", score_customers(self.metrics))
+        metrics = self.metrics
+        return self._stored("rfm", score_customers(metrics, distinct_hint=self._distinct_hint))
