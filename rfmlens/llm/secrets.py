@@ -1,0 +1,161 @@
+"""Finds secrets in texts by known patterns and by how random a string looks.
+
+Everything here is made of Spark's own column functions. Spans count characters from 0 and end
+before their last number. Three patterns find values assigned to secret names, access keys and long
+hexadecimal runs. Two character Markov models, of random strings and of ordinary identifiers, judge
+every other long string: it is a secret if the first model makes it likelier than the second.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Kinds of span in their order at the same start, with the pattern of each.
+PATTERNS = {
+    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "access": r"AKIA[A-Z0-9]{16,}",
+    "hex": r"[0-9a-f]{24,}",
+    "random": r"[A-Za-z0-9+/_=-]{20,}",
+}
+_LEAST_VALUE = 6
+_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+_GROUP = 256
+
+
+def train_randomness(samples: DataFrame) -> list[float]:
+    """Log-likelihood ratio of every pair of characters: random string against identifier.
+
+    `samples` has `string` and `is_random`. Each character depends on the one before it, and every
+    pair counts once more than seen. Returns one number per pair of the alphabet, row by row.
+    """
+    pairs = F.explode(F.expr("transform(sequence(1, length(string) - 1), i -> substr(string, i, 2))"))
+    counted = samples.where("length(string) > 1").select("is_random", pairs.alias("pair")).groupBy("pair").agg(
+        F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary")
+    )
+    seen = {r.pair: (r.random, r.ordinary) for r in counted.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect()}
+    ratios = []
+    for before in _ALPHABET:
+        row = [seen.get(before + after, (0, 0)) for after in _ALPHABET]
+        totals = [sum(r[side] for r in row) + len(_ALPHABET) for side in (0, 1)]
+        ratios += [math.log((r[0] + 1) / totals[0]) - math.log((r[1] + 1) / totals[1]) for r in row]
+    return ratios
+
+
+def labelled_strings(docs: DataFrame, sample_texts: int = 200) -> DataFrame:
+    """Training samples: words of some texts as identifiers, digests in three spellings as random.
+
+    Takes the `sample_texts` texts with the lowest hash. Words with a digit are left out, since they
+    may be secrets themselves.
+    """
+    texts = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(sample_texts)
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]+"), F.lit(0))).alias("string"))
+    words = words.where(~F.col("string").rlike("[0-9]")).withColumn("is_random", F.lit(False))
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    spellings = F.array(F.base64(F.unhex(digest)), digest, F.upper(digest))
+    random = docs.sparkSession.range(2000).select(F.explode(spellings).alias("string"), F.lit(True).alias("is_random"))
+    return words.unionByName(random)
+
+
+def _randomness(string: Column, ratios: list[float]) -> Column:
+    table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
+
+    def step(state: Column, character: Column) -> Column:
+        place = F.instr(F.lit(_ALPHABET), character)
+        ratio = F.when(state["before"] == 0, 0.0).otherwise(F.element_at(table, (state["before"] - 1) * len(_ALPHABET) + place))
+        return F.struct(place.alias("before"), (state["total"] + ratio).alias("total"))
+
+    start = F.struct(F.lit(0).alias("before"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.split(string, ""), start, step, lambda state: state["total"])
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda total, x: total + x)
+
+
+def _sums_before(lengths: str) -> Column:
+    """Sum of the elements before each one, worked out in groups so that long arrays stay cheap."""
+    groups = F.expr(f"transform(sequence(0, greatest(size({lengths}) - 1, 0) div {_GROUP}), g -> slice({lengths}, g * {_GROUP} + 1, {_GROUP}))")
+    totals = F.transform(groups, _total)
+    bases = F.transform(totals, lambda _, g: _total(F.slice(totals, F.lit(1), g)))
+    return F.flatten(F.zip_with(groups, bases, lambda group, base: F.transform(group, lambda _, i: base + _total(F.slice(group, F.lit(1), i)))))
+
+
+def _as_spans(rows: Column, rank: int, kind: str) -> Column:
+    def span(row: Column) -> Column:
+        start = row["before"] + row["gap"]
+        end = start + F.length(row["hit"])
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+
+    return F.transform(rows, span)
+
+
+def count_spans(spans: Column, kind: str) -> Column:
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
+    """Add the array `secret_spans` of (start, rank, end, kind) to every row, in order of start.
+
+    Reads the whole `text`; a null has no spans. Spans of one kind never overlap. A random-looking
+    string is only reported where no pattern found anything. `ratios` comes from `train_randomness`.
+    """
+    text = F.coalesce("text", F.lit(""))
+    found = docs
+    for kind, pattern in PATTERNS.items():
+        found = found.withColumn(f"secret_{kind}", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    for rank, (kind, pattern) in enumerate(PATTERNS.items()):
+        hits = f"secret_{kind}"
+        # The text between the hits tells where each hit begins.
+        gaps = F.when(F.size(hits) > 0, F.transform(F.split(text, pattern, -1), F.length)).otherwise(F.array().cast("array<int>"))
+        found = found.withColumn("secret_gaps", gaps)
+        found = found.withColumn("secret_steps", F.zip_with(F.slice("secret_gaps", 1, F.size(hits)), hits, lambda gap, hit: gap + F.length(hit)))
+        found = found.withColumn("secret_before", F.when(F.size(hits) > 0, _sums_before("secret_steps")).otherwise(F.array().cast("array<int>")))
+        rows = F.arrays_zip(F.col(hits).alias("hit"), F.col("secret_before").alias("before"), F.slice("secret_gaps", 1, F.size(hits)).alias("gap"))
+        if kind == "assign":
+            rows = F.filter(rows, lambda r: F.length(F.regexp_extract(r["hit"], pattern, 2)) >= _LEAST_VALUE)
+        if kind == "random":
+            rows = F.filter(rows, lambda r: _randomness(r["hit"], ratios) > 0)
+        found = found.withColumn(hits, _as_spans(rows, rank, kind))
+    known = reduce(F.concat, (F.col(f"secret_{kind}") for kind in list(PATTERNS)[:-1]))
+    found = found.withColumn("secret_spans", known)
+    apart = F.filter("secret_random", lambda r: ~F.exists("secret_spans", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
+    found = found.withColumn("secret_spans", F.array_sort(F.concat("secret_spans", apart)))
+    return found.select(*docs.columns, "secret_spans")
+
+
+def describe_spans(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def redact_secrets(docs: DataFrame, ratios: list[float], mark: str = "[secret]") -> DataFrame:
+    """Replace every secret in `text` by a mark, and bring `n_chars` up to date where it changed.
+
+    Overlapping spans share one mark. All rows and columns stay.
+    """
+    found = find_secrets(docs, ratios)
+
+    def cut(state: Column, span: Column) -> Column:
+        fresh = span["start"] >= state["at"]
+        piece = F.concat(F.substring("text", state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
+        return F.struct(
+            F.when(fresh, F.concat(state["pieces"], F.array(piece))).otherwise(state["pieces"]).alias("pieces"),
+            F.greatest(state["at"], span["end"]).alias("at"),
+        )
+
+    start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("at"))
+
+    def rest(state: Column) -> Column:
+        return F.concat(F.array_join(state["pieces"], ""), F.substring("text", state["at"] + 1, F.length("text")))
+
+    text = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, cut, rest)).otherwise(F.col("text"))
+    redacted = found.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        changed = F.when(F.size("secret_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
+        redacted = redacted.withColumn("n_chars", changed.otherwise(F.col("n_chars")))
+    return redacted.select(docs.columns)
