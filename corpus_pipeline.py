@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm import leaks, mixing, near_duplicates, secrets, toxicity
+from rfmlens.llm import leaks, mixing, near_duplicates, secret_scan, toxicity
 from rfmlens.llm.storage import WrittenTables
 
 
@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; every document stays."""
-    return secrets.redact_secrets(docs, secrets.train_randomness(secrets.labelled_strings(docs)))
+    return secret_scan.redact_secrets(docs, secret_scan.train_randomness(secret_scan.labelled_strings(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -186,9 +186,8 @@ def similar_texts(
     first = (F.col("key") == F.col("first_key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
     sets = shingle_sets(texts.join(wanted, first, "left_semi"), width)
     sets = materialize(sets.join(chosen.select("key", "root"), "key"))
-    sizes = sets.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_grams") / BLOCK_GRAMS)).cast("int").alias("parts")
-    )
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_grams") / BLOCK_GRAMS)).cast("int")
+    sizes = small_side(materialize(sets.groupBy("root").agg(parts.alias("parts"))))
     side = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     blocks = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm import leaks, mixing, near_duplicates, page_text, quality, secrets, toxicity, url_filter
+from rfmlens.llm import language_model, leaks, mixing, near_duplicates, page_text, quality, secret_scan, toxicity, url_filter
 
 URL_RULES = (
     ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"),
@@ -49,11 +49,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds secrets; those found by pattern also as counts and a digest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = secrets.find_secrets(docs, secrets.train_randomness(secrets.labelled_strings(docs)))
+    found = secret_scan.find_secrets(docs, secret_scan.train_randomness(secret_scan.labelled_strings(docs)))
     by_pattern = F.filter("secret_spans", lambda s: s["kind"] != "random")
-    counts = [secrets.count_spans(F.col("secret_spans"), kind).alias(f"n_{kind}") for kind in secrets.PATTERNS]
-    digest = F.sha2(secrets.describe_spans(by_pattern), 256).alias("base_sha256")
-    return found.select("doc_id", *counts, digest, secrets.describe_spans(F.col("secret_spans")).alias("spans"))
+    counts = [secret_scan.count_spans(F.col("secret_spans"), kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS]
+    digest = F.sha2(secret_scan.describe_spans(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, secret_scan.describe_spans(F.col("secret_spans")).alias("spans"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +75,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page's URL is allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filter.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by a model of six of seven folds."""
+    return language_model.score_texts(_table(spark, folder, "documents"), _in_fold(F.col("doc_id"), 7, 2))

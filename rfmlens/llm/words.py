@@ -56,13 +56,12 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each part holds SLICE_BYTES of text, or one longer text."""
-    sizes = batch.column(column).cast(pa.large_string())
-    offsets = _offsets(sizes)
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part holds at most `size` bytes of `text`, or one longer text."""
+    offsets = _offsets(batch.column("text").cast(pa.large_string()))
     begin = 0
     while begin < len(offsets) - 1:
-        end = int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[begin] + size, side="right")) - 1
         end = min(max(end, begin + 1), len(offsets) - 1)
         yield batch.slice(begin, end - begin)
         begin = end
