@@ -48,7 +48,7 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
 
 
 def pack_sorted(keys: np.ndarray) -> bytes:
-    """Compress rising numbers by their distances."""
+    """Compress numbers that mostly rise by their distances."""
     return pack(np.diff(keys, prepend=np.uint64(0)))
 
 
@@ -69,7 +69,7 @@ class _Chunk(NamedTuple):
     @classmethod
     def read(cls, chunk: dict) -> _Chunk:
         lengths = np.array(chunk["n_tokens"], dtype=np.int64)
-        word, vocabulary = unpack(chunk["tokens"], np.uint32), unpack(chunk["vocabulary"], np.uint64)
+        word, vocabulary = unpack(chunk["tokens"], np.uint32), unpack_sorted(chunk["vocabulary"])
         before = np.roll(word, 1)
         before[np.cumsum(lengths) - lengths] = np.flatnonzero(vocabulary == _END)[0]
         pair = mix(vocabulary[before] * _STEP + vocabulary[word])
@@ -77,21 +77,27 @@ class _Chunk(NamedTuple):
         return cls(row, word, before, vocabulary, pair, ~np.array(chunk["held_out"], dtype=bool)[row])
 
 
+def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, and the number of each text's."""
+    words = hash_words(part.column("text"), lower=True)
+    tokens = np.full(len(words.hash) + len(part), _END, dtype=np.uint64)
+    tokens[np.arange(len(words.hash)) + words.row] = words.hash
+    return tokens, np.bincount(words.row, minlength=len(part)) + 1
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn texts into chunks. Every text ends in a token of its own."""
     for batch in batches:
         for part in slices(batch, CHUNK_BYTES):
-            words = hash_words(part.column("text"), lower=True)
-            counts = np.bincount(words.row, minlength=len(part))
-            tokens = np.full(len(words.hash) + len(part), _END, dtype=np.uint64)
-            tokens[np.arange(len(words.hash)) + words.row] = words.hash
+            tokens, lengths = (np.concatenate(x) for x in zip(*map(_tokens, slices(part)), strict=True))
             vocabulary, place, seen = np.unique(tokens, return_inverse=True, return_counts=True)
-            order = np.argsort(-seen, kind="stable")  # frequent words get small numbers
+            # Frequent words get small numbers. Equally frequent ones stay in order of hash.
+            order = np.argsort(-seen, kind="stable")
             number = np.empty(len(order), dtype=np.uint32)
             number[order] = np.arange(len(order), dtype=np.uint32)
             yield pa.RecordBatch.from_pylist([{
                 "doc_id": part.column("doc_id").to_pylist(), "held_out": part.column("held_out").to_pylist(),
-                "n_tokens": (counts + 1).tolist(), "tokens": pack(number[place]), "vocabulary": pack(vocabulary[order]),
+                "n_tokens": lengths.tolist(), "tokens": pack(number[place]), "vocabulary": pack_sorted(vocabulary[order]),
                 "n_keys": 2 * len(tokens),
             }], schema=pa.schema([
                 ("doc_id", pa.list_(part.schema.field("doc_id").type)), ("held_out", pa.list_(pa.bool_())), ("n_tokens", pa.list_(pa.int64())),
