@@ -46,7 +46,7 @@ def train_randomness(samples: DataFrame) -> list[float]:
 
 
 def labelled_strings(docs: DataFrame, sample_texts: int = 200) -> DataFrame:
-    """Training samples: words of some texts as identifiers, digests in three spellings as random.
+    """Training samples: words of some texts as identifiers, digests in base 64 as random strings.
 
     Takes the `sample_texts` texts with the lowest hash. Words with a digit are left out, since they
     may be secrets themselves.
@@ -54,9 +54,8 @@ def labelled_strings(docs: DataFrame, sample_texts: int = 200) -> DataFrame:
     texts = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(sample_texts)
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]+"), F.lit(0))).alias("string"))
     words = words.where(~F.col("string").rlike("[0-9]")).withColumn("is_random", F.lit(False))
-    digest = F.sha2(F.col("id").cast("string"), 256)
-    spellings = F.array(F.base64(F.unhex(digest)), digest, F.upper(digest))
-    random = docs.sparkSession.range(2000).select(F.explode(spellings).alias("string"), F.lit(True).alias("is_random"))
+    digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
+    random = docs.sparkSession.range(6000).select(digest.alias("string"), F.lit(True).alias("is_random"))
     return words.unionByName(random)
 
 
