@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rfmlens import schemas
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
-from rfmlens.operators.joins import HOT_ROWS, hot_keys, salted_lookup_join
 from rfmlens.operators.totals import item_totals, payment_totals
 from rfmlens.sources.tables import RawTables
 
@@ -21,23 +20,18 @@ def assemble_order_facts(
     customers_clean: DataFrame,
     payments_agg: DataFrame,
     items_agg: DataFrame,
-    hot_rows: int = HOT_ROWS,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join delivered order rows to per-order totals and to the clean customer table.
 
     Both per-order tables are already hash-partitioned on ``order_id`` by their own
     aggregation, so the two ``order_id`` joins share one exchange of the order rows. The inner
     join to payments drops unpaid orders. The account lookup is a many-to-one left join on
-    ``customer_id``: accounts with at least ``hot_rows`` delivered rows (the guest account)
-    are spread over several tasks by a salted join, and adaptive execution may still
-    broadcast the customer side when its measured size allows. ``hot`` may carry those
-    accounts precomputed (see :func:`hot_accounts`).
+    ``customer_id``. Adaptive execution splits the partition of the guest account, or
+    broadcasts the customer side when its measured size allows. A query that reads no customer
+    column drops this join, since the clean customers have one row per account.
     """
     by_order = delivered.join(payments_agg, "order_id", "inner").join(items_agg, "order_id", "left")
-    if hot is None:
-        hot = hot_accounts(delivered, hot_rows)
-    facts = salted_lookup_join(by_order, customers_clean, "customer_id", hot, ["order_id"], "left")
+    facts = by_order.join(customers_clean, "customer_id", "left")
     return facts.select(
         "order_id",
         "customer_id",
@@ -50,17 +44,11 @@ def assemble_order_facts(
     )
 
 
-def hot_accounts(delivered: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Accounts with at least ``hot_rows`` delivered order rows, with their salt counts."""
-    return hot_keys(delivered.select("customer_id"), "customer_id", hot_rows)
-
-
-def order_facts(raw: RawTables, hot_rows: int = HOT_ROWS) -> DataFrame:
+def order_facts(raw: RawTables) -> DataFrame:
     """Clean and join the four raw exports into the order fact table."""
     return assemble_order_facts(
         delivered_orders(raw.orders),
         clean_customers(raw.customers),
         payment_totals(raw.payments),
         item_totals(raw.lines),
-        hot_rows,
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -101,10 +101,15 @@ def value_counts(df: DataFrame, column: str, count_name: str = "row_count") -> D
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def distinct_persons_estimate(customers_clean_or_raw: DataFrame, column: str = "customer_unique_id", rsd: float = 0.002) -> DataFrame:
-    """Approximate distinct non-null values of ``column`` from mergeable HyperLogLog++ sketches."""
+def distinct_estimate(column: str) -> Column:
+    """Estimated distinct non-null values, from a sketch of 2^15 counters (0.6% standard error)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, 15)).cast("bigint")
+
+
+def distinct_persons_estimate(customers_clean_or_raw: DataFrame, column: str = "customer_unique_id") -> DataFrame:
+    """Approximate distinct non-null values of ``column``; see :func:`distinct_estimate`."""
     return customers_clean_or_raw.agg(
-        F.approx_count_distinct(column, rsd).cast("bigint").alias("persons_estimate")
+        distinct_estimate(column).alias("persons_estimate")
     )
 
 

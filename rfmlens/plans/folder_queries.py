@@ -341,7 +341,7 @@ def persons_per_state_approx(spark: SparkSession, folder: str) -> DataFrame:
     return (
         clean.where(F.col("customer_unique_id").isNotNull())
         .groupBy("customer_state")
-        .agg(F.approx_count_distinct("customer_unique_id", 0.002).cast("bigint").alias("persons_estimate"))
+        .agg(profiling.distinct_estimate("customer_unique_id").alias("persons_estimate"))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.cohorts import PURCHASE_MONTH, with_purchase_month
-from rfmlens.operators.facts import assemble_order_facts, hot_accounts
+from rfmlens.operators.facts import assemble_order_facts
 from rfmlens.operators.scoring import metric_distinct_estimates, rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
 from rfmlens.plans.storage import (
@@ -22,6 +22,8 @@ from rfmlens.plans.storage import (
 from rfmlens.sources.tables import RawTables, require_all
 
 STAGES = ("customers_clean", "payments_agg", "items_agg", "order_facts", "rfm")
+MARK_SCHEMA = "stage string, row_count bigint"
+UNFINISHED = "unfinished"
 
 
 @dataclass
@@ -40,9 +42,8 @@ class MissingFactTableError(FileNotFoundError):
 def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str, partition_by_month: bool = False) -> RefreshResult:
     """Write customers_clean, payments_agg, items_agg and order_facts under ``out_dir``.
 
-    The three side tables and the (tiny) table of hot accounts are written first, as
-    concurrent jobs, and the fact join reads them back, so each is computed once and the join
-    starts from compact, order-keyed files. Row counts are observed during the writes.
+    The three side tables are written first, as concurrent jobs, and the fact join reads them
+    back, so each is computed once and the join starts from compact files. Row counts are observed during the writes.
     With ``partition_by_month`` the fact table is written partitioned by ``purchase_month``
     (null for rows without a valid purchase time), so date-filtered reads prune partitions.
     """
@@ -54,20 +55,13 @@ def build_order_facts(spark: SparkSession, raw: RawTables, out_dir: str, partiti
         "items_agg": item_totals(raw.lines),
     }
     result.paths.update({name: join_path(out_dir, name) for name in side})
-    delivered = delivered_orders(raw.orders)
-    hot_path = join_path(out_dir, "_hot_accounts")
-    jobs = {name: (df, result.paths[name]) for name, df in side.items()}
-    jobs["_hot_accounts"] = (hot_accounts(delivered), hot_path)
-    counts = write_all_counted(jobs)
-    counts.pop("_hot_accounts")
-    result.row_counts.update(counts)
+    result.row_counts.update(write_all_counted({name: (df, result.paths[name]) for name, df in side.items()}))
     stored = {name: spark.read.parquet(path) for name, path in result.paths.items()}
     facts = assemble_order_facts(
-        delivered,
+        delivered_orders(raw.orders),
         stored["customers_clean"],
         stored["payments_agg"],
         stored["items_agg"],
-        hot=spark.read.parquet(hot_path),
     )
     result.paths["order_facts"] = join_path(out_dir, "order_facts")
     if partition_by_month:
@@ -110,11 +104,12 @@ def full_refresh(
     """Build facts and side tables from ``raw`` and score them, all inside ``out_dir``.
 
     Scoring always reads the fact table this same run wrote. With ``save`` off the facts go
-    to a work sub-folder that is not reported. Any failure raises and no commit mark is
-    written, so a partial run is never reported as a success. The commit mark
-    ``_REFRESH_OK`` lists the row counts.
+    to a work sub-folder that is not reported. The mark ``_REFRESH_OK`` lists the row counts
+    of a finished run. It says "unfinished" from before the first write until the last one, so
+    a run that fails in a folder with older results is never reported as a success.
     """
     require_all(raw)
+    _write_mark(spark, out_dir, {UNFINISHED: 0})
     facts_dir = out_dir if save else join_path(out_dir, "_work")
     built = build_order_facts(spark, raw, facts_dir, partition_by_month)
     result = RefreshResult(out_dir)
@@ -125,14 +120,21 @@ def full_refresh(
         scored = score_order_facts(spark, built.paths["order_facts"], out_dir)
         result.paths.update(scored.paths)
         result.row_counts.update(scored.row_counts)
-    marker = spark.createDataFrame(sorted(result.row_counts.items()), "stage string, row_count bigint")
-    marker.coalesce(1).write.mode("overwrite").json(join_path(out_dir, "_REFRESH_OK"))
+    _write_mark(spark, out_dir, result.row_counts)
     return result
 
 
+def _write_mark(spark: SparkSession, out_dir: str, row_counts: dict[str, int]) -> None:
+    mark = spark.createDataFrame(sorted(row_counts.items()), MARK_SCHEMA)
+    mark.coalesce(1).write.mode("overwrite").json(join_path(out_dir, "_REFRESH_OK"))
+
+
 def refresh_succeeded(spark: SparkSession, out_dir: str) -> bool:
-    """Whether a refresh into ``out_dir`` finished every stage."""
-    return path_exists(spark, join_path(out_dir, "_REFRESH_OK", "_SUCCESS"))
+    """Whether the last refresh into ``out_dir`` finished every stage."""
+    mark = join_path(out_dir, "_REFRESH_OK")
+    if not path_exists(spark, join_path(mark, "_SUCCESS")):
+        return False
+    return spark.read.schema(MARK_SCHEMA).json(mark).where(F.col("stage") == UNFINISHED).isEmpty()
 
 
 def stage_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

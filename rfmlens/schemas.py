@@ -68,7 +68,7 @@ RAW_SCHEMAS: dict[str, str] = {
     ),
 }
 
-AMOUNT_TYPE = "decimal(18,2)"
+AMOUNT_TYPE = "decimal(28,2)"
 MONEY = "decimal(28,2)"
 TOTAL_MONEY = "decimal(38,2)"
 

@@ -2,10 +2,12 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from rfmlens.functions import amount_or_zero
 from rfmlens.operators.facts import order_facts
 from rfmlens.plans import refresh
 from rfmlens.plans.storage import path_exists
@@ -50,6 +52,28 @@ def test_full_refresh_reports_counts_and_is_repeatable(spark):
         _same(spark.read.parquet(a.paths[stage]), spark.read.parquet(b.paths[stage]))
 
 
+def test_failed_refresh_into_an_old_folder_is_no_success(spark):
+    raw = raw_tables(spark)
+    out = os.path.join(_fresh(), "again")
+    refresh.full_refresh(spark, raw, out)
+    assert refresh.refresh_succeeded(spark, out)
+    broken = replace(raw, payments=raw.payments.withColumn("payment_value", F.raise_error(F.lit("made up for the test")).cast("string")))
+    with pytest.raises(Exception, match="made up for the test"):
+        refresh.full_refresh(spark, broken, out)
+    assert not refresh.refresh_succeeded(spark, out)
+
+
+def test_large_amounts_keep_their_value(spark):
+    rows = spark.createDataFrame([("99999999999999999.00",), ("1.005",), ("junk",), (None,)], "v string")
+    assert [str(r[0]) for r in rows.select(amount_or_zero("v")).collect()] == ["99999999999999999.00", "1.01", "0.00", "0.00"]
+
+
+def test_trend_reads_no_customers(spark):
+    plan = order_facts(read_raw_parquet(spark, f"{data_root()}/sf0.001")).groupBy("order_purchase_timestamp").agg(F.sum("payment_value"))
+    assert "customer_records" not in plan._jdf.queryExecution().optimizedPlan().toString()
+    assert "customer_unique_id" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_score_only_refresh_uses_fresh_facts(spark):
     raw = raw_tables(spark)
     out = os.path.join(_fresh(), "score-only")
@@ -100,6 +124,8 @@ def test_export_round_trip_keeps_types_and_skips_empty(spark):
     back = export_and_read_back(spark, facts, os.path.join(_fresh(), "orders_csv"))
     assert back.schema.simpleString() == facts.schema.simpleString()
     _same(back, facts)
+    broken_lines = facts.withColumn("customer_unique_id", F.lit('a "quoted",\nbroken line'))
+    _same(export_and_read_back(spark, broken_lines, os.path.join(_fresh(), "lines_csv")), broken_lines)
     out = os.path.join(_fresh(), "empty_csv")
     empty = export_and_read_back(spark, facts.limit(0), out)
     assert empty.count() == 0 and not path_exists(spark, out)

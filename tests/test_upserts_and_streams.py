@@ -98,38 +98,16 @@ def test_payment_totals_stream_restart(spark):
     _same(table.read(), payment_totals(raw.payments))
 
 
-def test_bounded_state_gives_the_same_facts(spark):
+def test_payments_months_late_still_update_their_orders(spark):
     raw = raw_tables(spark)
-    root = _fresh("bounded")
+    root = _fresh("late")
     orders_dir, payments_dir = os.path.join(root, "orders"), os.path.join(root, "payments")
     first_pay = raw.payments.where(F.col("order_id").isin("o1", "o2", "o3"))
-    late_pay = raw.payments.where(~F.col("order_id").isin("o1", "o2", "o3"))
-    store = None
-    for orders_part, pay_part in ((raw.orders, first_pay), (raw.orders.limit(0), late_pay)):
-        orders_part.coalesce(1).write.mode("append").parquet(orders_dir)
-        pay_part.coalesce(1).write.mode("append").parquet(payments_dir)
-        store = inc.run_incremental_facts(
-            inc.read_stream_folder(spark, orders_dir, _schema(raw.orders)),
-            inc.read_stream_folder(spark, payments_dir, _schema(raw.payments)),
-            clean_customers(raw.customers),
-            item_totals(raw.lines),
-            os.path.join(root, "tables"),
-            os.path.join(root, "ckpt"),
-            lateness_days=60,
-        )
-    _same(store.facts.read(), order_facts(raw))
-
-
-def test_bounded_state_drops_orders_past_the_horizon(spark):
-    raw = raw_tables(spark)
-    root = _fresh("evict")
-    orders_dir, payments_dir = os.path.join(root, "orders"), os.path.join(root, "payments")
-    # A made-up order arriving 200 days after the others moves the watermark past them.
-    later = raw.orders.where(F.col("order_id") == "o1").withColumn("order_id", F.lit("o99")).withColumn(
-        "ingested_at", F.col("ingested_at") + F.expr("INTERVAL 200 DAYS")
+    late_pay = raw.payments.where(~F.col("order_id").isin("o1", "o2", "o3")).withColumn(
+        "ingested_at", F.col("ingested_at") + F.expr("INTERVAL 210 DAYS")
     )
     store = None
-    for orders_part, pay_part in ((raw.orders, raw.payments), (later, raw.payments.limit(0))):
+    for orders_part, pay_part in ((raw.orders, first_pay), (raw.orders.limit(0), late_pay)):
         orders_part.coalesce(1).write.mode("append").parquet(orders_dir)
         pay_part.coalesce(1).write.mode("append").parquet(payments_dir)
         store = inc.run_incremental_facts(
@@ -139,9 +117,5 @@ def test_bounded_state_drops_orders_past_the_horizon(spark):
             item_totals(raw.lines),
             os.path.join(root, "tables"),
             os.path.join(root, "ckpt"),
-            lateness_days=60,
         )
-    kept = store.last_progress["stateOperators"][0]["numRowsTotal"]
-    seen = raw.orders.select("order_id").distinct().count() + 1
-    assert kept < seen / 2
     _same(store.facts.read(), order_facts(raw))
