@@ -30,6 +30,9 @@ SHARD_KEYS = 2_000_000
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0xD1342543DE82EF95)
+#: Pairs are told apart by 56 bits, which saves a byte each time one is sent. Among ten billion pairs
+#: about one in seven million then shares its count with another.
+_PAIR_BITS = np.uint64(2**64 - 2**8)
 #: Chances are told apart by half powers of two when the weights are learned.
 _GRADES = 2
 _NONE = 999
@@ -72,7 +75,7 @@ class _Chunk(NamedTuple):
         word, vocabulary = unpack(chunk["tokens"], np.uint32), unpack_sorted(chunk["vocabulary"])
         before = np.roll(word, 1)
         before[np.cumsum(lengths) - lengths] = np.flatnonzero(vocabulary == _END)[0]
-        pair = mix(vocabulary[before] * _STEP + vocabulary[word])
+        pair = mix(vocabulary[before] * _STEP + vocabulary[word]) & _PAIR_BITS
         row = np.repeat(np.arange(len(lengths)), lengths)
         return cls(row, word, before, vocabulary, pair, ~np.array(chunk["held_out"], dtype=bool)[row])
 
