@@ -31,8 +31,13 @@ def clean_customers(customers: DataFrame) -> DataFrame:
     """One row per account: its earliest exported record, with the person id trimmed.
 
     The person id loses leading and trailing Unicode white space and becomes null when
-    nothing is left; the state is kept exactly as exported.
+    nothing is left; the state is kept exactly as exported. Records without ``ingest_seq``
+    count in the order of their files and of the rows in them, so they must come straight from
+    a file source.
     """
+    if "ingest_seq" not in customers.columns:
+        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        customers = customers.withColumn("ingest_seq", place)
     first = first_per_key(
         customers,
         "customer_id",

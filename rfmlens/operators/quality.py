@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens import schemas
@@ -16,46 +18,33 @@ def quarantine_bad_rows(raw: RawTables) -> DataFrame:
     """One row per (raw row, defect) with the table name, its first column's value and the reason.
 
     Each raw table is scanned once; its defects become an array of reason strings per row that
-    is exploded, so repeated raw rows give repeated quarantine rows.
+    is exploded, so repeated raw rows give repeated quarantine rows. A column that an export
+    lacks has no defects.
     """
 
-    def flagged(df: DataFrame, table: str, checks: list[tuple[str, object]]) -> DataFrame:
-        key = df.columns[0]
-        reasons = F.filter(
-            F.array(*[F.when(cond, F.lit(reason)) for reason, cond in checks]), lambda r: r.isNotNull()
-        )
-        return df.select(
-            F.lit(table).alias("source_table"),
-            F.col(key).cast("string").alias("record_key"),
-            F.explode(reasons).alias("reason"),
-        )
-
-    orders = raw.orders
-    parts = [
-        flagged(
-            orders,
-            schemas.ORDERS,
-            [
-                ("bad_purchase_timestamp", parse_wallclock(schemas.PURCHASE_TS).isNull()),
-                ("missing_status", F.col("order_status").isNull()),
-                ("missing_customer_id", F.col("customer_id").isNull()),
-            ],
-        ),
-        flagged(raw.customers, schemas.CUSTOMERS, [("missing_person", blank_to_null(_PERSON).isNull())]),
-        flagged(raw.payments, schemas.PAYMENTS, [("bad_payment_value", parse_amount("payment_value").isNull())]),
-        flagged(
-            raw.lines,
-            schemas.LINES,
-            [
-                ("bad_price", parse_amount("price").isNull()),
-                ("bad_freight", parse_amount("freight_value").isNull()),
-            ],
-        ),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def is_missing(column: str) -> Column:
+        return F.col(column).isNull()
+
+    def is_bad_amount(column: str) -> Column:
+        return parse_amount(column).isNull()
+
+    checks = {
+        schemas.ORDERS: [
+            ("bad_purchase_timestamp", schemas.PURCHASE_TS, lambda column: parse_wallclock(column).isNull()),
+            ("missing_status", "order_status", is_missing),
+            ("missing_customer_id", "customer_id", is_missing),
+        ],
+        schemas.CUSTOMERS: [("missing_person", _PERSON, lambda column: blank_to_null(column).isNull())],
+        schemas.PAYMENTS: [("bad_payment_value", "payment_value", is_bad_amount)],
+        schemas.LINES: [("bad_price", "price", is_bad_amount), ("bad_freight", "freight_value", is_bad_amount)],
+    }
+    parts = []
+    for table, df in raw.as_dict().items():
+        found = [F.when(is_bad(column), reason) for reason, column, is_bad in checks[table] if column in df.columns]
+        reasons = F.filter(F.array(*found).cast("array<string>"), lambda r: r.isNotNull())
+        key = F.col(f"`{df.columns[0]}`").cast("string")
+        parts.append(df.select(F.lit(table).alias("source_table"), key.alias("record_key"), F.explode(reasons).alias("reason")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def orphan_orders(facts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -11,10 +11,6 @@ keeps every task's work bounded whatever the row count:
    buckets; prefix-sum the bucket totals per metric with one window;
 3. keep the buckets holding the ranks ``floor((n - 1) p)`` and ``ceil((n - 1) p)``;
 4. rank the distinct values inside those few buckets only, and interpolate linearly.
-
-When a size check shows that every metric has at most ``single_task_limit`` distinct values,
-the counts go instead to Spark's ``percentile`` aggregate with frequencies, whose per-metric
-map is then bounded; this saves several stages on small inputs.
 """
 
 from __future__ import annotations
@@ -54,41 +50,16 @@ def bucket_of(v: Column) -> Column:
     return F.when(v >= 0, g).otherwise(-g - 1)
 
 
-SINGLE_TASK_LIMIT = 2_000_000
-
-
-def exact_quantiles(
-    df: DataFrame,
-    metrics: Sequence[str],
-    probabilities: Sequence[float] = QUARTILES,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    distinct_hint: int | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, metrics: Sequence[str], probabilities: Sequence[float] = QUARTILES) -> DataFrame:
     """Exact linear-interpolation percentiles of integer columns.
 
     Returns ``(metric, p, value)``: for ``n`` non-null values sorted ascending and
     ``h = (n - 1) p``, ``value = v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
-    Metrics without values get no rows. ``single_task_limit`` bounds the distinct values a
-    single task may merge (0 always takes the distributed path). ``distinct_hint``, an
-    estimate of the largest number of distinct values of any metric observed while the input
-    was written, replaces the size-check job; a 20 % margin covers its estimation error.
+    Metrics without values get no rows.
     """
     probs = [float(p) for p in probabilities]
     counts = _long_values(df, metrics).groupBy("metric", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    if single_task_limit > 0:
-        if distinct_hint is not None:
-            widest = int(distinct_hint * 1.2)
-        else:
-            widest = counts.groupBy("metric").agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
-        if widest is not None and widest <= single_task_limit:
-            merged = counts.groupBy("metric").agg(F.percentile("v", probs, F.col("cnt")).alias("qs"))
-            return merged.select("metric", F.posexplode("qs").alias("i", "value")).select(
-                "metric", F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("p"), "value"
-            )
-    return _distributed_quantiles(counts.withColumn("c", bucket_of(F.col("v"))), probs)
-
-
-def _distributed_quantiles(counts: DataFrame, probs: list[float]) -> DataFrame:
+    counts = counts.withColumn("c", bucket_of(F.col("v")))
     coarse = counts.groupBy("metric", "c").agg(F.sum("cnt").alias("bc"))
     per_metric = Window.partitionBy("metric")
     running = per_metric.orderBy("c").rowsBetween(Window.unboundedPreceding, 0)

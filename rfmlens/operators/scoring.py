@@ -78,10 +78,10 @@ def quartile_table(metrics: DataFrame, exact: bool = True, accuracy: int = 10_00
     )
 
 
-def _thresholds(values: DataFrame, exact: bool, accuracy: int, distinct_hint: int | None = None) -> DataFrame:
+def _thresholds(values: DataFrame, exact: bool, accuracy: int) -> DataFrame:
     """One row of nine thresholds; Monetary thresholds in cents."""
     long = (
-        exact_quantiles(values, METRICS, distinct_hint=distinct_hint)
+        exact_quantiles(values, METRICS)
         if exact
         else approx_quantiles(values, METRICS, accuracy=accuracy)
     )
@@ -138,25 +138,9 @@ def score_with_thresholds(metrics: DataFrame, thresholds: DataFrame) -> DataFram
     )
 
 
-def score_customers(
-    metrics: DataFrame, exact: bool = True, accuracy: int = 10_000, distinct_hint: int | None = None
-) -> DataFrame:
-    """Quartiles over all persons, then scores, the three-digit code and the segment.
-
-    ``distinct_hint`` (see :func:`metric_distinct_estimates`) lets the exact quartiles skip
-    their size-check job.
-    """
-    thresholds = _thresholds(_metric_values(metrics), exact, accuracy, distinct_hint)
-    return score_with_thresholds(metrics, thresholds)
-
-
-def metric_distinct_estimates():
-    """Aggregates estimating each metric's distinct values, for ``DataFrame.observe`` on a write."""
-    return [
-        F.approx_count_distinct("Recency", 0.02).alias("distinct_recency"),
-        F.approx_count_distinct("Frequency", 0.02).alias("distinct_frequency"),
-        F.approx_count_distinct(to_cents("Monetary"), 0.02).alias("distinct_monetary"),
-    ]
+def score_customers(metrics: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
+    """Quartiles over all persons, then scores, the three-digit code and the segment."""
+    return score_with_thresholds(metrics, _thresholds(_metric_values(metrics), exact, accuracy))
 
 
 def rfm_segments(facts: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:

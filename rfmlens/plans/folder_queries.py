@@ -100,11 +100,8 @@ def order_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the fact table, then score it into the stored ``rfm`` table."""
-    run = new_run_folder(spark)
-    built = refresh.build_order_facts(spark, read_raw_parquet(spark, folder), run)
-    scored = refresh.score_order_facts(spark, built.paths["order_facts"], run)
-    return spark.read.parquet(scored.paths["rfm"])
+    """Score every person and return the stored ``rfm`` table."""
+    return _wb(spark, folder).rfm
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,15 +136,18 @@ def rfm_segments_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.rfm_as_of(_wb(spark, folder).facts, history.DEFAULT_CUTOFF)
+    wb = _wb(spark, folder)
+    return scoring.rfm_as_of(wb.purchases, history.DEFAULT_CUTOFF, wb.score)
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
-    return history.segment_migration(_wb(spark, folder).facts).drop("Monetary")
+    wb = _wb(spark, folder)
+    return history.segment_migration(wb.purchases, score=wb.score).drop("Monetary")
 
 
 def segment_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return history.segment_transition_matrix(_wb(spark, folder).facts)
+    wb = _wb(spark, folder)
+    return history.segment_transition_matrix(wb.purchases, score=wb.score)
 
 
 # -- filters and cohorts --------------------------------------------------------------------
@@ -171,12 +171,12 @@ def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return cohorts.cohort(wb.rfm, wb.facts, _DEFAULT)
+    return cohorts.cohort(wb.rfm, wb.purchases, _DEFAULT)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return cohorts.filter_options(wb.rfm, wb.facts)
+    return cohorts.filter_options(wb.rfm, wb.purchases)
 
 
 def purchase_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +187,7 @@ def purchase_date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cohort(wb: Workbench, flt: ReportFilter = _DEFAULT) -> DataFrame:
-    return cohorts.cohort(wb.rfm, wb.facts, flt)
+    return cohorts.cohort(wb.rfm, wb.purchases, flt)
 
 
 def kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +196,7 @@ def kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpis_by_state(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return reports.kpis_by_state(wb.rfm, wb.facts, _DEFAULT)
+    return reports.kpis_by_state(wb.rfm, wb.purchases, _DEFAULT)
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,12 +249,12 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_mix_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return reports.payment_mix_by_segment(wb.raw.payments, wb.facts, wb.rfm)
+    return reports.payment_mix_by_segment(wb.raw.payments, wb.purchases, wb.rfm)
 
 
 def state_segment_matrix(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return reports.state_segment_matrix(wb.rfm, wb.facts, _DEFAULT.start, _DEFAULT.end)
+    return reports.state_segment_matrix(wb.rfm, wb.purchases, _DEFAULT.start, _DEFAULT.end)
 
 
 def cohort_csv_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,6 +351,6 @@ def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
 
     wb = _wb(spark, folder)
     out = new_run_folder(spark, prefix="dashboard")
-    panels = build_dashboard(wb.rfm, wb.facts, out, _DEFAULT)
+    panels = build_dashboard(wb.score(wb.facts), wb.facts, out, _DEFAULT)
     export_dashboard(panels, out)
     return panel_measures(panels)

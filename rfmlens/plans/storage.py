@@ -78,13 +78,6 @@ def write_parquet_counted(df: DataFrame, path: str, partition_by: list[str] | No
     return int(seen.get["rows"])
 
 
-def write_parquet_observed(df: DataFrame, path: str, *metrics) -> dict:
-    """Write ``df`` and return the aggregate ``metrics`` observed during the write."""
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("overwrite").parquet(path)
-    return dict(seen.get)
-
-
 def write_all_counted(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
     """Write independent tables as concurrent Spark jobs; return each one's row count.
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.facts import assemble_order_facts
-from rfmlens.operators.scoring import metric_distinct_estimates, rfm_metrics, score_customers
+from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
 from rfmlens.plans.refresh import build_order_facts
-from rfmlens.plans.storage import join_path, new_run_folder, write_parquet, write_parquet_observed
+from rfmlens.plans.storage import join_path, new_run_folder, write_parquet
 from rfmlens.sources.tables import RawTables, read_raw_parquet, require_all
 
 
@@ -75,14 +75,24 @@ class Workbench:
         built = build_order_facts(self.spark, self.raw, join_path(self.work_dir, "facts_stage"))
         return self.spark.read.parquet(built.paths["order_facts"])
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The fact rows without their line totals, written once.
+
+        Scores, cohorts and most panels need no more, so the order lines are never read for them.
+        """
+        return self._stored("purchases", self.facts_plan.drop("total_price", "total_freight"))
+
     @cached_property
     def metrics(self) -> DataFrame:
-        path = join_path(self.work_dir, "rfm_metrics")
-        observed = write_parquet_observed(rfm_metrics(self.facts), path, *metric_distinct_estimates())
-        self._distinct_hint = max(v for k, v in observed.items() if k.startswith("distinct_"))
-        return self.spark.read.parquet(path)
+        return self._stored("rfm_metrics", rfm_metrics(self.purchases))
 
     @cached_property
     def rfm(self) -> DataFrame:
-        metrics = self.metrics
-        return self._stored("rfm", score_customers(metrics, distinct_hint=self._distinct_hint))
+        return self._stored("rfm", score_customers(self.metrics))
+
+    def score(self, facts: DataFrame) -> DataFrame:
+        """Scores of the persons in the given fact rows, from metrics that are written once."""
+        folder = new_run_folder(self.spark, self.work_dir, prefix="metrics")
+        write_parquet(rfm_metrics(facts), folder)
+        return score_customers(self.spark.read.parquet(folder))

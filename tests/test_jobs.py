@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rfmlens.functions import amount_or_zero
+from rfmlens.operators.cleaning import clean_customers
 from rfmlens.operators.facts import order_facts
+from rfmlens.operators.quality import quarantine_bad_rows
 from rfmlens.plans import refresh
 from rfmlens.plans.storage import path_exists
 from rfmlens.sources import RawTables, read_raw_csv, read_raw_parquet
@@ -74,6 +76,28 @@ def test_trend_reads_no_customers(spark):
     assert "customer_unique_id" not in plan._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_customers_without_sequence_keep_the_first_row_of_the_files(spark):
+    folder = _fresh()
+    # Made-up records: each account comes back later with another person.
+    for part in range(3):
+        with open(os.path.join(folder, f"part-{part}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("customer_id,customer_unique_id,customer_state\n" + "".join(f"c{i % 50},p{part}-{i},SP\n" for i in range(200)))
+    paths = {"customer_records": folder}
+    for table, df in raw_tables(spark).as_dict().items():
+        if table != "customer_records":
+            paths[table] = os.path.join(_fresh(), table)
+            df.write.option("header", True).csv(paths[table])
+    kept = clean_customers(read_raw_csv(spark, paths).customers).collect()
+    assert {r["customer_id"]: r["customer_unique_id"] for r in kept} == {f"c{i}": f"p0-{i}" for i in range(50)}
+
+
+def test_quarantine_skips_absent_columns(spark):
+    raw = raw_tables(spark)
+    whole = quarantine_bad_rows(raw)
+    narrow = quarantine_bad_rows(replace(raw, orders=raw.orders.drop("order_status"), lines=raw.lines.drop("freight_value", "price")))
+    _same(narrow, whole.where("reason not in ('missing_status', 'bad_freight', 'bad_price')"))
+
+
 def test_score_only_refresh_uses_fresh_facts(spark):
     raw = raw_tables(spark)
     out = os.path.join(_fresh(), "score-only")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from rfmlens.operators import cohorts, reports, scoring
+from rfmlens.operators import cohorts, history, reports, scoring
 from rfmlens.operators.facts import order_facts
 from rfmlens.plans.workbench import Workbench
 from rfmlens.sources import read_raw_parquet
@@ -33,6 +33,24 @@ def test_fact_plan_stays_in_the_jvm_and_prunes(spark):
     assert orders_schema, "the order scan reads only the four columns it needs"
 
 
+def test_scoring_reads_no_order_lines(spark):
+    w = Workbench.from_folder(spark, PATH)
+    plan = _plan(w.facts_plan.drop("total_price", "total_freight"))
+    assert "order_payments" in plan and "order_lines" not in plan
+
+
+def test_migration_reads_the_facts_twice_per_cutoff_at_most(wb):
+    scans = []
+
+    def score(facts):
+        scans.append(_plan(scoring.rfm_metrics(facts)).count("FileScan parquet"))
+        return wb.score(facts)
+
+    moved = history.segment_migration(wb.purchases, score=score)
+    assert len(scans) == 2 and max(scans) <= 2
+    assert "purchases" not in _plan(moved), "scores come from the stored metrics"
+
+
 def test_scoring_plan_has_no_python(wb):
     plan = _plan(scoring.score_customers(wb.metrics))
     assert "EvalPython" not in plan and "PythonUDF" not in plan

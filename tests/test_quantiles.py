@@ -26,9 +26,8 @@ def test_bucket_is_order_preserving(spark):
     assert all(b == v for v, b in rows if 0 <= v < 1 << 16)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_matches_brute_force(spark, seed, limit):
+def test_exact_matches_brute_force(spark, seed):
     rnd = random.Random(seed)
     # Made-up metrics: skewed small counts, wide money-like cents with negatives, and ties.
     rows = [
@@ -36,20 +35,19 @@ def test_exact_matches_brute_force(spark, seed, limit):
         for _ in range(rnd.randint(1, 400))
     ]
     df = spark.createDataFrame(rows, "a bigint, b bigint, c bigint").repartition(7)
-    got = {(r["metric"], r["p"]): r["value"] for r in exact_quantiles(df, ["a", "b", "c"], single_task_limit=limit).collect()}
+    got = {(r["metric"], r["p"]): r["value"] for r in exact_quantiles(df, ["a", "b", "c"]).collect()}
     for i, m in enumerate("abc"):
         for p in (0.25, 0.5, 0.75):
             assert got[(m, p)] == pytest.approx(brute([r[i] for r in rows], p), rel=1e-12, abs=1e-9)
 
 
-@pytest.mark.parametrize("limit", [0, 1_000])
-def test_single_value_and_empty(spark, limit):
+def test_single_value_and_empty(spark):
     one = spark.createDataFrame([(7,)], "a bigint")
-    assert {r["value"] for r in exact_quantiles(one, ["a"], single_task_limit=limit).collect()} == {7.0}
+    assert {r["value"] for r in exact_quantiles(one, ["a"]).collect()} == {7.0}
     empty = spark.createDataFrame([], "a bigint")
-    assert exact_quantiles(empty, ["a"], single_task_limit=limit).count() == 0
+    assert exact_quantiles(empty, ["a"]).count() == 0
     nulls = spark.createDataFrame([(None,), (3,)], "a bigint")
-    assert {r["value"] for r in exact_quantiles(nulls, ["a"], single_task_limit=limit).collect()} == {3.0}
+    assert {r["value"] for r in exact_quantiles(nulls, ["a"]).collect()} == {3.0}
 
 
 def test_frequencies_mostly_one(spark):
