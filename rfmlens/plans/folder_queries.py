@@ -19,7 +19,7 @@ from rfmlens.operators.cleaning import clean_customers as _clean_customers
 from rfmlens.operators.totals import item_totals as _item_totals
 from rfmlens.operators.totals import payment_totals as _payment_totals
 from rfmlens.plans import refresh
-from rfmlens.plans.storage import VersionedTable, join_path, new_run_folder
+from rfmlens.plans.storage import BucketedTable, join_path, new_run_folder
 from rfmlens.plans.workbench import Workbench
 from rfmlens.sources.csv_io import export_and_read_back
 from rfmlens.sources.tables import input_schema_report, read_raw_parquet
@@ -75,9 +75,9 @@ def item_totals_without_freight(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the raw order rows into a stored order table keyed by order id, newest winning."""
-    store = VersionedTable(spark, join_path(new_run_folder(spark), "orders_latest"))
+    store = BucketedTable(spark, join_path(new_run_folder(spark), "orders_latest"), "order_id")
     batch = read_raw_parquet(spark, folder).orders
-    store.commit(upserts.merge_versions(store.read(), batch, "order_id", "ingested_at", "max"), 1)
+    store.upsert(batch, 1, lambda stored, rows: upserts.merge_versions(stored, rows, "order_id", "ingested_at", "max"))
     return store.read()
 
 

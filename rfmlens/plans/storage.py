@@ -1,12 +1,12 @@
-"""Table writes and versioned copy-on-write tables on any Hadoop-compatible file system."""
+"""Table writes, and tables that are updated bucket by bucket, on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
 import uuid
-
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_MARK = "_SUCCESS"
@@ -90,38 +90,91 @@ def write_all_counted(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, int
 
 
 class VersionedTable:
-    """A table stored as numbered, immutable versions ``<root>/v=<n>``.
+    """A table stored as numbered, immutable versions ``<root>/v=<n>``, each of them whole.
 
     A version is visible only once Spark's commit mark exists in it, so a failed write never
     becomes the current table. Writing version ``n`` again replaces it, which makes a retried
-    micro-batch idempotent.
+    micro-batch idempotent. Of the versions that this object wrote, it keeps the newest and the
+    one before, from which a retry starts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: set[int] = set()
 
-    def _versions(self) -> list[int]:
+    def versions(self) -> list[int]:
+        """Committed versions in rising order."""
         out = []
         for name in list_children(self.spark, self.root):
             if name.startswith("v=") and path_exists(self.spark, join_path(self.root, name, _COMMIT_MARK)):
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def latest_version(self, below: int | None = None) -> int | None:
-        versions = [v for v in self._versions() if below is None or v < below]
-        return versions[-1] if versions else None
-
     def path(self, version: int) -> str:
         return join_path(self.root, f"v={version:012d}")
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(self.path(v))
-
-    def read_before(self, version: int) -> DataFrame | None:
-        v = self.latest_version(below=version)
-        return None if v is None else self.spark.read.parquet(self.path(v))
+    def read(self, below: int | None = None) -> DataFrame | None:
+        """The newest version, or the newest one below a number; None if there is none."""
+        versions = [v for v in self.versions() if below is None or v < below]
+        return self.spark.read.parquet(self.path(versions[-1])) if versions else None
 
-    def commit(self, df: DataFrame, version: int) -> None:
+    def commit(self, df: DataFrame, version: int) -> DataFrame:
+        """Write a version and return it as stored."""
         df.write.mode("overwrite").parquet(self.path(version))
+        self._written.add(version)
+        for old in [v for v in self.versions() if v < version][:-1]:
+            self._remove(old)
+        return self.spark.read.parquet(self.path(version))
+
+    def _remove(self, version: int) -> None:
+        if version in self._written:
+            remove_own(self.spark, self.path(version))
+            self._written.remove(version)
+
+
+class BucketedTable(VersionedTable):
+    """A table in hash buckets of a key, of which each version holds only those that it changed.
+
+    The newest version of a bucket, ``<root>/v=<n>/bucket=<b>``, is the current one. An upsert
+    reads and writes the buckets of its own keys and leaves the files of all others alone. The
+    number of buckets must stay the same for the life of the table. Rows may change but a bucket
+    must not lose its last row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 16):
+        super().__init__(spark, root)
+        self.key = key
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets that the keys of some rows fall into."""
+        return {r[0] for r in rows.select(self._bucket()).distinct().collect()}
+
+    def _newest(self, below: int | None = None) -> dict[int, int]:
+        newest = {}
+        for version in self.versions():
+            if below is None or version < below:
+                for name in list_children(self.spark, self.path(version)):
+                    if name.startswith("bucket="):
+                        newest[int(name.removeprefix("bucket="))] = version
+        return newest
+
+    def read(self, below: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
+        """The current rows, or those before a version, of all or some buckets; None without any."""
+        newest = self._newest(below)
+        paths = [join_path(self.path(v), f"bucket={b}") for b, v in newest.items() if buckets is None or b in buckets]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def upsert(self, rows: DataFrame, version: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        """Replace the buckets of the rows' keys by what `merge` makes of their stored rows and these."""
+        merged = merge(self.read(version, self.buckets_of(rows)), rows)
+        placed = merged.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
+        placed.write.mode("overwrite").partitionBy("bucket").parquet(self.path(version))
+        self._written.add(version)
+        in_use = {*self._newest(version).values(), *self._newest().values()}
+        for old in [v for v in self.versions() if v < version and v not in in_use]:
+            self._remove(old)

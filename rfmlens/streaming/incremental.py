@@ -1,68 +1,62 @@
 """Structured Streaming jobs that keep stored tables current as raw rows arrive.
 
-Each job reads its streams with Spark's file or other streaming sources, keeps progress in a
-checkpoint folder (offsets and aggregation state), and upserts into :class:`VersionedTable`
-folders from ``foreachBatch``. Micro-batch ``n`` always commits version ``n`` computed from
-the newest version below ``n``, so a batch replayed after a failure rewrites the same version
-instead of applying its rows twice.
+Each micro-batch is first reduced to one row per key and written to a folder named after it. From
+there it is merged into the buckets of the stored tables that hold its keys. Sums are updated by
+what the batch adds, so no table is read whole but the per-person metrics, which every new snapshot
+rescores. The stream itself keeps no state besides its offsets, and a row counts however late it is.
+
+Micro-batch ``n`` always writes version ``n``, computed from the versions below ``n``. A batch that
+runs again after a failure therefore gives the same tables instead of counting its rows twice.
+
+The merges run in the session that started the job, since Spark turns adaptive execution off in the
+session that it hands to a micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens import schemas
-from rfmlens.functions import amount_or_zero, parse_wallclock, blank_to_null
+from rfmlens.functions import amount_or_zero, blank_to_null, parse_wallclock, whole_days_between
 from rfmlens.operators.cleaning import DELIVERED
+from rfmlens.operators.facts import assemble_order_facts
 from rfmlens.operators.scoring import score_customers
-from rfmlens.operators.upserts import pick_per_key
-from rfmlens.plans.storage import VersionedTable, join_path, path_exists
+from rfmlens.operators.totals import payment_totals
+from rfmlens.operators.upserts import merge_versions, pick_per_key
+from rfmlens.plans.storage import BucketedTable, VersionedTable, join_path, path_exists
 
 _PERSON = "customer_unique_id"
 
 
-def _zero():
-    return F.lit(0).cast(schemas.MONEY)
-
+def _with_stored(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return rows if stored is None else stored.unionByName(rows)
 
-def replace_keys(current: DataFrame | None, updates: DataFrame, key: str, replaced_keys: DataFrame | None = None) -> DataFrame:
-    """The stored table with every row of the updated keys replaced by ``updates``' rows."""
-    if current is None:
-        return updates
-    keys = (replaced_keys if replaced_keys is not None else updates).select(key).distinct()
-    return current.join(keys, key, "left_anti").unionByName(updates)
 
-
-def _run(query_builder, trigger_once: bool = True):
-    query = query_builder.trigger(availableNow=True).start() if trigger_once else query_builder.start()
+def _run(stream: DataFrame, upsert, checkpoint: str):
+    """Feed everything that has arrived to `upsert`, batch by batch."""
+    query = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
     return query
 
 
 # -- payment totals -------------------------------------------------------------------------
 
 
-def payment_totals_stream(payments: DataFrame, table_root: str, checkpoint: str) -> VersionedTable:
-    """Keep ``(order_id, payment_value)`` current from a stream of payment rows.
-
-    A streaming sum per order (state in the checkpoint) emits the changed totals each
-    micro-batch; they replace the stored rows of those orders.
-    """
+def payment_totals_stream(payments: DataFrame, table_root: str, checkpoint: str) -> BucketedTable:
+    """Keep ``(order_id, payment_value)`` current from a stream of payment rows."""
     spark = payments.sparkSession
-    table = VersionedTable(spark, table_root)
-    totals = (
-        payments.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.sum(amount_or_zero("payment_value")).cast(schemas.MONEY).alias("payment_value"))
-    )
+    table = BucketedTable(spark, join_path(table_root, "totals"), "order_id")
+    arrivals = VersionedTable(spark, join_path(table_root, "arrivals"))
+
+    def add(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        total = F.sum("payment_value").cast(schemas.MONEY).alias("payment_value")
+        return _with_stored(stored, rows).groupBy("order_id").agg(total)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.commit(replace_keys(table.read_before(batch_id), batch, "order_id"), batch_id)
+        table.upsert(arrivals.commit(payment_totals(batch), batch_id), batch_id, add)
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    _run(payments, upsert, checkpoint)
     return table
 
 
@@ -87,53 +81,106 @@ def _order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return order_rows.unionByName(payment_rows).where(F.col("order_id").isNotNull())
 
 
-def per_order_state(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Streaming aggregate per order: payment total and count, and its delivered rows."""
-    return _order_events(orders, payments).groupBy("order_id").agg(
+def sum_events(events: DataFrame) -> DataFrame:
+    """Per order: payment total and count, and the delivered rows."""
+    return events.groupBy("order_id").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.MONEY).alias("payment_value"),
         F.sum("is_payment").alias("payment_rows"),
         F.collect_list("delivered_row").alias("delivered_rows"),
     )
 
 
-def facts_from_state(state: DataFrame, customers_clean: DataFrame, items_agg: DataFrame) -> DataFrame:
-    """Fact rows of the given per-order states: one per delivered row of a paid order."""
-    rows = state.where(F.col("payment_rows") > 0).select(
-        "order_id", "payment_value", F.explode("delivered_rows").alias("_r")
-    )
-    joined = (
-        rows.select(
-            "order_id",
-            F.col("_r.customer_id").alias("customer_id"),
-            F.col("_r.ts").alias(schemas.PURCHASE_TS),
-            "payment_value",
-        )
-        .join(items_agg, "order_id", "left")
-        .join(customers_clean, "customer_id", "left")
+def add_orders(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Add what arrived for each order to what is stored of it."""
+    return _with_stored(stored, rows).groupBy("order_id").agg(
+        F.sum("payment_value").cast(schemas.MONEY).alias("payment_value"),
+        F.sum("payment_rows").alias("payment_rows"),
+        F.flatten(F.collect_list("delivered_rows")).alias("delivered_rows"),
     )
-    return joined.select(
-        "order_id",
-        "customer_id",
-        schemas.PURCHASE_TS,
-        "payment_value",
-        _PERSON,
-        "customer_state",
-        F.coalesce("total_price", _zero()).alias("total_price"),
-        F.coalesce("total_freight", _zero()).alias("total_freight"),
+
+
+def facts_of_orders(orders: DataFrame, customers_clean: DataFrame, items_agg: DataFrame) -> DataFrame:
+    """Fact rows of summed orders: one per delivered row of a paid order."""
+    paid = orders.where(F.col("payment_rows") > 0)
+    delivered = paid.select("order_id", F.explode("delivered_rows").alias("row")).select(
+        "order_id", "row.customer_id", F.col("row.ts").alias(schemas.PURCHASE_TS)
     )
+    return assemble_order_facts(delivered, customers_clean, paid.select("order_id", "payment_value"), items_agg)
+
+
+def replace_orders(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """The stored fact rows with those of the given rows' orders replaced."""
+    if stored is None:
+        return rows
+    return stored.join(rows.select("order_id").distinct(), "order_id", "left_anti").unionByName(rows)
 
 
 class IncrementalFacts:
-    """The stored fact table plus the tables derived from it, maintained per micro-batch."""
+    """The stored fact table, what it is built from, and the tables derived from it."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.facts = VersionedTable(spark, join_path(root, "order_facts"))
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+        self.arrivals = VersionedTable(spark, join_path(root, "arrivals"))
+        self.orders = BucketedTable(spark, join_path(root, "orders"), "order_id", buckets)
+        self.facts = BucketedTable(spark, join_path(root, "order_facts"), "order_id", buckets)
+        self.changes = VersionedTable(spark, join_path(root, "changes"))
         self.daily = VersionedTable(spark, join_path(root, "daily_trend"))
-        self.persons = VersionedTable(spark, join_path(root, "person_metrics"))
+        self.persons = BucketedTable(spark, join_path(root, "person_metrics"), _PERSON, buckets)
         self.scored = VersionedTable(spark, join_path(root, "rfm"))
-        self.last_progress: dict | None = None
+
+    def update_facts(self, events: DataFrame, batch_id: int, customers_clean: DataFrame, items_agg: DataFrame) -> DataFrame:
+        """Merge a batch of order events; return the fact rows that it added and, with sign -1, replaced."""
+        arrived = self.arrivals.commit(sum_events(events), batch_id)
+        self.orders.upsert(arrived, batch_id, add_orders)
+        touched, keys = self.orders.buckets_of(arrived), arrived.select("order_id")
+        current = self.orders.read(batch_id + 1, touched)
+        if current is None:
+            current = arrived
+        changes = facts_of_orders(current.join(keys, "order_id", "left_semi"), customers_clean, items_agg).withColumn("sign", F.lit(1))
+        previous = self.facts.read(batch_id, touched)
+        if previous is not None:
+            changes = changes.unionByName(previous.join(keys, "order_id", "left_semi").withColumn("sign", F.lit(-1)))
+        changes = self.changes.commit(changes, batch_id)
+        self.facts.upsert(changes.where("sign = 1").drop("sign"), batch_id, replace_orders)
+        return changes
+
+    def update_daily(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the changes of each day to its revenue and orders."""
+        changed = changes.where(F.col(schemas.PURCHASE_TS).isNotNull()).select(
+            F.to_date(schemas.PURCHASE_TS).alias("order_date"), _signed("payment_value").alias("Revenue"), F.col("sign").cast("long").alias("Orders")
+        )
+        days = _with_stored(self.daily.read(batch_id), changed).groupBy("order_date")
+        self.daily.commit(days.agg(F.sum("Revenue").cast(schemas.TOTAL_MONEY).alias("Revenue"), F.sum("Orders").alias("Orders")), batch_id)
+
+    def update_scores(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the changes of each person to their metrics, then score every person.
+
+        The rows without a person count as one more person, who sets the snapshot but gets no score.
+        """
+        changed = changes.select(
+            _PERSON, F.col(schemas.PURCHASE_TS).alias("last_purchase"), F.col("sign").cast("long").alias("Frequency"),
+            _signed("payment_value").alias("Monetary"),
+        )
+        self.persons.upsert(_add_persons(None, changed), batch_id, _add_persons)
+        persons = self.persons.read(batch_id + 1)
+        if persons is None:
+            return
+        snapshot = persons.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
+        metrics = persons.where(F.col(_PERSON).isNotNull()).crossJoin(F.broadcast(snapshot)).select(
+            _PERSON, whole_days_between("snapshot", "last_purchase").alias("Recency"), "Frequency", "Monetary"
+        )
+        self.scored.commit(score_customers(metrics), batch_id)
+
+
+def _signed(amount: str) -> Column:
+    return F.when(F.col("sign") > 0, F.col(amount)).otherwise(-F.col(amount))
+
+
+def _add_persons(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return _with_stored(stored, rows).groupBy(_PERSON).agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("Frequency").alias("Frequency"),
+        F.sum("Monetary").cast(schemas.MONEY).alias("Monetary"),
+    )
 
 
 def run_incremental_facts(
@@ -145,44 +192,29 @@ def run_incremental_facts(
     checkpoint: str,
     with_daily_trend: bool = False,
     with_scores: bool = False,
+    buckets: int = 16,
 ) -> IncrementalFacts:
     """Keep the order fact table (and optionally the daily trend and scores) current.
 
     ``orders`` and ``payments`` are streaming DataFrames of raw rows; ``customers_clean`` and
     ``items_agg`` are the static clean customers and per-order line totals, written once under
-    ``root`` when the job starts. Each micro-batch
-    receives the per-order states that changed, rebuilds those orders' fact rows and replaces
-    them in the stored table; late payments and re-sent delivered rows therefore update rows
-    in place, whatever their delay.
+    ``root`` when the job starts. A late payment or a re-sent delivered row updates the fact rows
+    of its order in place, whatever its delay. ``buckets`` must be the same in every run over one
+    ``root``; a table needs about one for every few GB that it will hold.
     """
     spark = orders.sparkSession
-    store = IncrementalFacts(spark, root)
+    store = IncrementalFacts(spark, root, buckets)
     customers_clean = _stored_once(customers_clean, join_path(root, "static", "customers_clean"))
     items_agg = _stored_once(items_agg, join_path(root, "static", "items_agg"))
-    state = per_order_state(orders, payments)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = store.facts.read_before(batch_id)
-        changed_orders = batch.select("order_id").distinct()
-        fresh = facts_from_state(batch, customers_clean, items_agg)
-        if previous is None:
-            updated = fresh
-            removed = None
-        else:
-            removed = previous.join(changed_orders, "order_id", "left_semi")
-            updated = previous.join(changed_orders, "order_id", "left_anti").unionByName(fresh)
-        store.facts.commit(updated, batch_id)
-        current = store.facts.read(batch_id)
-        touched = fresh if removed is None else fresh.unionByName(removed)
+        changes = store.update_facts(batch, batch_id, customers_clean, items_agg)
         if with_daily_trend:
-            _update_daily(store, current, touched, batch_id)
+            store.update_daily(changes, batch_id)
         if with_scores:
-            _update_scores(store, current, touched, batch_id)
+            store.update_scores(changes, batch_id)
 
-    query = _run(
-        state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    )
-    store.last_progress = query.lastProgress
+    _run(_order_events(orders, payments), upsert, checkpoint)
     return store
 
 
@@ -197,79 +229,30 @@ def _stored_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _update_daily(store: IncrementalFacts, facts: DataFrame, touched: DataFrame, batch_id: int) -> None:
-    """Recompute the days whose fact rows changed and replace them in the daily table."""
-    days = touched.where(F.col(schemas.PURCHASE_TS).isNotNull()).select(
-        F.to_date(schemas.PURCHASE_TS).alias("order_date")
-    ).distinct()
-    recomputed = (
-        facts.where(F.col(schemas.PURCHASE_TS).isNotNull())
-        .withColumn("order_date", F.to_date(schemas.PURCHASE_TS))
-        .join(days, "order_date", "left_semi")
-        .groupBy("order_date")
-        .agg(
-            F.sum("payment_value").cast(schemas.TOTAL_MONEY).alias("Revenue"),
-            F.count(F.lit(1)).alias("Orders"),
-        )
-    )
-    store.daily.commit(replace_keys(store.daily.read_before(batch_id), recomputed, "order_date", days), batch_id)
-
-
-def _update_scores(store: IncrementalFacts, facts: DataFrame, touched: DataFrame, batch_id: int) -> None:
-    """Re-aggregate the touched persons, then rescore every person.
-
-    The snapshot and quartiles are global, so each batch recomputes Recency and scores for
-    all persons from the stored per-person table; only touched persons are re-aggregated.
-    """
-    persons = touched.where(F.col(_PERSON).isNotNull()).select(_PERSON).distinct()
-    recomputed = (
-        facts.where(F.col(_PERSON).isNotNull())
-        .join(persons, _PERSON, "left_semi")
-        .groupBy(_PERSON)
-        .agg(
-            F.max(schemas.PURCHASE_TS).alias("last_purchase"),
-            F.count("order_id").alias("Frequency"),
-            F.sum("payment_value").cast(schemas.MONEY).alias("Monetary"),
-        )
-    )
-    store.persons.commit(replace_keys(store.persons.read_before(batch_id), recomputed, _PERSON, persons), batch_id)
-    stored = store.persons.read(batch_id)
-    snap = facts.agg((F.max(schemas.PURCHASE_TS) + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
-    metrics = stored.crossJoin(F.broadcast(snap)).select(
-        _PERSON,
-        F.extract(F.lit("DAY"), F.col("snapshot") - F.col("last_purchase")).cast("int").alias("Recency"),
-        "Frequency",
-        "Monetary",
-    )
-    store.scored.commit(score_customers(metrics), batch_id)
-
-
 # -- customer dimension ---------------------------------------------------------------------
 
 
-def customer_dim_upsert(records: DataFrame, table_root: str, checkpoint: str) -> VersionedTable:
+def customer_dim_upsert(records: DataFrame, table_root: str, checkpoint: str) -> BucketedTable:
     """Merge arriving customer record batches; per account the lowest ``ingest_seq`` wins.
 
     The stored table keeps ``ingest_seq`` so that later batches can be compared with it; the
     winner is a minimum, so batch order, repeats and replays do not change the result.
     """
     spark = records.sparkSession
-    table = VersionedTable(spark, table_root)
-    cols = ["customer_id", "customer_unique_id", "customer_state", "ingest_seq"]
+    table = BucketedTable(spark, join_path(table_root, "accounts"), "customer_id")
+    arrivals = VersionedTable(spark, join_path(table_root, "arrivals"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incoming = batch.select(
             "customer_id", blank_to_null(_PERSON).alias(_PERSON), "customer_state", "ingest_seq"
         ).where(F.col("customer_id").isNotNull())
-        previous = table.read_before(batch_id)
-        rows = incoming if previous is None else previous.unionByName(incoming)
-        table.commit(pick_per_key(rows, "customer_id", "ingest_seq", "min", cols), batch_id)
+        arrived = arrivals.commit(pick_per_key(incoming, "customer_id", "ingest_seq", "min"), batch_id)
+        table.upsert(arrived, batch_id, lambda stored, rows: merge_versions(stored, rows, "customer_id", "ingest_seq", "min"))
 
-    _run(records.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    _run(records, upsert, checkpoint)
     return table
 
 
-def read_stream_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 16) -> DataFrame:
     """A streaming DataFrame over Parquet files arriving in ``folder``."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from rfmlens.operators.cleaning import clean_customers
 from rfmlens.operators.facts import order_facts
+from rfmlens.operators.reports import daily_trend
 from rfmlens.operators.totals import item_totals, payment_totals
 from rfmlens.operators.upserts import merge_versions, pick_per_key
+from rfmlens.plans.storage import BucketedTable
 from rfmlens.sources import read_raw_parquet
 from rfmlens.streaming import incremental as inc
 from tests.conftest import data_root
@@ -119,3 +121,50 @@ def test_payments_months_late_still_update_their_orders(spark):
             os.path.join(root, "ckpt"),
         )
     _same(store.facts.read(), order_facts(raw))
+
+
+def _add(stored, rows):
+    rows = rows if stored is None else stored.unionByName(rows)
+    return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def _files(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_an_upsert_leaves_the_files_of_other_buckets_alone(spark):
+    root = _fresh("buckets")
+    table = BucketedTable(spark, root, "k", buckets=8)
+    table.upsert(spark.range(100).selectExpr("id k", "1L n"), 0, _add)
+    before = _files(root)
+    table.upsert(spark.range(1).selectExpr("id k", "5L n"), 1, _add)
+    assert before <= _files(root)
+    assert len(_files(root) - before) == 1
+    _same(table.read(), spark.range(100).selectExpr("id k", "if(id = 0, 6L, 1L) n"))
+
+
+def test_a_batch_that_failed_halfway_counts_once(spark):
+    root = _fresh("replay")
+    raw = raw_tables(spark)
+    customers, items = clean_customers(raw.customers), item_totals(raw.lines)
+    early = raw.payments.where(F.col("order_id") < "o4")
+    late = raw.payments.where(F.col("order_id") >= "o4")
+    store = inc.IncrementalFacts(spark, root)
+    changes = store.update_facts(inc._order_events(raw.orders, early), 0, customers, items)
+    store.update_daily(changes, 0)
+    # The second batch stops after its facts are written, and a new process runs it again.
+    store.update_facts(inc._order_events(raw.orders.limit(0), late), 1, customers, items)
+    store = inc.IncrementalFacts(spark, root)
+    changes = store.update_facts(inc._order_events(raw.orders.limit(0), late), 1, customers, items)
+    store.update_daily(changes, 1)
+    _same(store.facts.read(), order_facts(raw))
+    _same(store.daily.read(), daily_trend(order_facts(raw)))
+
+
+def test_superseded_versions_are_removed(spark):
+    root = _fresh("old")
+    table = BucketedTable(spark, root, "k", buckets=2)
+    for version in range(4):
+        table.upsert(spark.range(50).selectExpr("id k", "1L n"), version, _add)
+    assert table.versions() == [2, 3]
+    _same(table.read(), spark.range(50).selectExpr("id k", "4L n"))
