@@ -8,6 +8,7 @@ agree on a seed, the item is laid over the document at that place and compared w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
@@ -70,13 +71,18 @@ class _Items:
 def best_overlap(same: np.ndarray, replaced: float) -> tuple[int, int]:
     """The stretch with the most equal words whose share of other words is at most `replaced`.
 
-    Every equal word earns `replaced` and every other word costs the rest of one, so the best
-    stretch is the one with the highest sum. Returns its begin and end.
+    With `replaced` as a fraction a/b, every equal word earns a and every other word costs b - a, so
+    a stretch is within the share if its sum is not negative. For each end, the earliest begin that
+    allows this has the most equal words. Returns begin and end, without other words at either side.
     """
-    sums = np.concatenate([[0.0], np.cumsum(np.where(same, replaced, replaced - 1))])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    return int(np.argmax(sums[: end + 1] == lowest[end])), end
+    share = Fraction(replaced).limit_denominator(1_000_000)
+    earned = np.where(same, share.numerator, share.numerator - share.denominator)
+    sums = np.concatenate([[0], np.cumsum(earned)])
+    begins = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    equal = np.concatenate([[0], np.cumsum(same)])
+    end = int(np.argmax(equal - equal[begins]))
+    places = begins[end] + np.flatnonzero(same[begins[end] : end])
+    return (int(places[0]), int(places[-1]) + 1) if len(places) else (0, 0)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, replaced: float = 0.2) -> DataFrame:

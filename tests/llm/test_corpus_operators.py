@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -113,6 +114,25 @@ def test_leaks_tolerate_replaced_words(spark):
     assert leaks.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items_with_words_replaced_anywhere(spark):
+    item = [f"w{i}" for i in range(16)]
+    places = [p for n in (1, 2, 3) for p in itertools.combinations(range(16), n)]
+    rows = [(i, " ".join(["before", *("other" if k in p else w for k, w in enumerate(item)), "after"])) for i, p in enumerate(places)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {r.doc_id: r.n_equal for r in found} == {i: 16 - len(p) for i, p in enumerate(places)}
+
+
+def test_best_overlap_equals_all_stretches():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        same = rng.random(rng.integers(0, 40)) < 0.75
+        stretches = [same[i:j] for i in range(len(same)) for j in range(i + 1, len(same) + 1)]
+        most = max((int(x.sum()) for x in stretches if 5 * int((~x).sum()) <= len(x)), default=0)
+        begin, end = leaks.best_overlap(same, 0.2)
+        assert same[begin:end].sum() == most and 5 * (~same[begin:end]).sum() <= end - begin
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, " ".join("w" * rng.randint(0, 40)), "abc"[min(i % 9, 2)] if i % 11 else None) for i in range(6000)]
