@@ -1,8 +1,8 @@
 """Finds the licence of every file in a tree, from its own notices or from the folders above it.
 
 Everything here is made of Spark's own column functions and joins. Lines that speak of a licence are
-compared with the notices of known licences by the cosine of their TF-IDF weights. A file that holds
-little else is a licence file and covers its folder and everything below, up to the next one.
+compared with the notices of known licences by the cosine of their TF-IDF weights. A licence file,
+such as LICENSE or COPYING, covers its folder and everything below, up to the next one.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 _SPEAKS_OF_LICENCE = "(?i)licen[cs]e|permission is hereby granted"
+_KINDS = r"(?:apache|bsd|by|cc|gpl|lesser|lgpl|lib|mit|mpl|nc|sa|v?\d+)\d*"
+#: File names such as LICENSE, COPYING.LESSER, LICENSE-APACHE-2.0 and mit-license.txt, but not license.py.
+_LICENSE_FILE = rf"(?i)(?:^|/)(?:{_KINDS}[-_.])*(?:licen[cs]e|copying|copyright)(?:[-_.]{_KINDS})*(?:\.(?:txt|md|rst|html?))?$"
 _TERMS = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
@@ -56,26 +59,21 @@ def match_notices(lines: DataFrame, similarity: float = 0.7) -> DataFrame:
     return best.select("line", "best.license", (-F.col("best.negative")).alias("score"))
 
 
-def find_licenses(files: DataFrame, similarity: float = 0.7, license_file_share: float = 0.8) -> DataFrame:
+def find_licenses(files: DataFrame, similarity: float = 0.7) -> DataFrame:
     """The licence of every file: `path`, `license`, `score`, `licensed_by`.
 
     Reads `path` (folders separated by `/`) and the whole `text`. A file's best notice decides;
     `licensed_by` is then its own path. Otherwise the nearest folder above it with a licence file
-    does, and `licensed_by` is that folder. A licence file is one whose licence lines make up at
-    least `license_file_share` of its characters. `license` is null where neither exists, and for
-    a null path only the file's own notice counts. Repeated paths count as one file each.
+    does, and `licensed_by` is that folder. A licence file is known by its name; a short file that
+    holds little but a notice is none. `license` is null where neither exists, and for a null path
+    only the file's own notice counts. Repeated paths count as one file each.
     """
     line = F.explode(F.filter(F.split("text", "\n"), lambda x: x.rlike(_SPEAKS_OF_LICENCE)))
-    spoken = materialize(files.withColumn("file_key", F.xxhash64("path", "text")).select("file_key", "path", F.length("text").alias("n"), line.alias("line")))
+    spoken = materialize(files.withColumn("file_key", F.xxhash64("path", "text")).select("file_key", "path", line.alias("line")))
     matched = materialize(match_notices(spoken.select("line").distinct(), similarity))
-    own = spoken.join(matched, "line").groupBy("file_key", "path").agg(
-        F.max(F.struct("score", "license")).alias("own"), (F.sum(F.length("line")) / F.max("n")).alias("share")
-    )
-    own = materialize(own)
+    own = materialize(spoken.join(matched, "line").groupBy("file_key", "path").agg(F.max(F.struct("score", "license")).alias("own")))
     parent = F.regexp_extract("path", "(?s)^(.*)/[^/]*$", 1)
-    folders = own.where((F.col("share") >= license_file_share) & F.col("path").isNotNull()).groupBy(parent.alias("folder")).agg(
-        F.max("own").alias("folder_license")
-    )
+    folders = own.where(F.col("path").rlike(_LICENSE_FILE)).groupBy(parent.alias("folder")).agg(F.max("own").alias("folder_license"))
     steps = F.expr("transform(sequence(0, size(split(place, '/')) - 1), i -> array_join(slice(split(place, '/'), 1, i), '/'))")
     above = files.select("path").where("path is not null").select(F.regexp_replace("path", "[^/]*$", "").alias("place")).distinct()
     above = above.select("place", F.explode(steps).alias("folder")).join(folders, "folder")

@@ -243,6 +243,13 @@ def test_licenses_come_from_the_nearest_folder(spark):
     assert found["z/h"] == (None, None) and found[None] == ("MIT", None) and found["a/i"] == ("MIT", "a")
 
 
+def test_only_license_files_cover_their_folder(spark):
+    names = ["LICENSE", "COPYING.LESSER", "LICENSE-APACHE-2.0", "mit-license.txt", "notes.txt", "license.py", "17"]
+    rows = [row for i, name in enumerate(names) for row in ((f"{i}/{name}", "Hello.\nReleased under the MIT License."), (f"{i}/other", "text"))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "path string, text string")).where("path like '%/other'").collect()
+    assert {r.path[0] for r in found if r.license} == set("0123")
+
+
 def test_language_model_base_matches_and_chances_add_up(docs, texts):
     held_out = F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False))
     found = language_model.score_texts(docs, held_out).collect()
