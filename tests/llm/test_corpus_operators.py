@@ -250,6 +250,20 @@ def test_only_license_files_cover_their_folder(spark):
     assert {r.path[0] for r in found if r.license} == set("0123")
 
 
+def test_full_license_texts_and_reserved_rights(spark):
+    full = dict(licenses.license_texts())
+    rows = [row for name, text in full.items() for row in ((f"{name}/LICENSE", f"Copyright 2020 Someone\n{text}"), (f"{name}/a/b", "text"))]
+    rows += [
+        ("unnamed/legal", full["MIT"]), ("unnamed/b", "text"), ("affero/COPYING", full["GPL-3.0-only"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)), ("affero/b", None),
+        ("MIT/mine", "Copyright 2020 Someone. All rights reserved.\ntext"), ("MIT/theirs", "All rights reserved.\nUse is governed by the license in the file LICENSE."),
+        ("MIT/apache", "All rights reserved.\nLicensed under the Apache License, Version 2.0."),
+    ]
+    found = {r.path: r.license for r in licenses.find_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {name: found[f"{name}/a/b"] for name in full} == {name: name for name in full}
+    assert (found["unnamed/b"], found["affero/b"]) == ("MIT", "AGPL-3.0-only")
+    assert (found["MIT/mine"], found["MIT/theirs"], found["MIT/apache"]) == (licenses.RESERVED, "MIT", "Apache-2.0")
+
+
 def test_language_model_base_matches_and_chances_add_up(docs, texts):
     held_out = F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False))
     found = language_model.score_texts(docs, held_out).collect()
