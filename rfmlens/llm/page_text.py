@@ -3,7 +3,8 @@
 Markup names some blocks of a page: an article is text, a menu or an advert is not. Lines that no
 element names are judged by page differencing. Pages of a host are ordered by URL path, and each
 page is aligned with the pages before and after it by their longest common subsequence of lines.
-What a page shares with such a neighbour belongs to the site's template and is deleted.
+What a page shares with such a neighbour belongs to the site's template and is deleted. Neighbours
+that are nearly equal may be copies, so the next page that differs is taken in their place.
 
 A line inside an article is never deleted for being shared: articles quote each other.
 """
@@ -14,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -41,8 +43,8 @@ _CLUTTER_NAMES = re.compile(
 _SPACE = re.compile(r"\s+")
 #: Pages that are aligned in one task.
 BLOCK_PAGES = 512
-#: Neighbours that share more of their lines than this are copies and tell nothing about a template.
-_COPY = 0.8
+#: Pages that share more of their lines than this are copies, or short pages in a long template.
+_ALIKE = 0.8
 
 
 def page_blocks(html: str) -> tuple[list[str], list[bool]]:
@@ -133,22 +135,44 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def template_lines(pages: Sequence[Sequence[str]]) -> list[set[int]]:
+    """Places of the template's lines in every page of a host; the pages are in order of URL.
+
+    Each page is aligned with the nearest pages before and after its run of similar pages. Where
+    there is none, what it shares with two others of the run is the template, if all three differ.
+    """
+    def aligned(i: int, j: int) -> tuple[set[int], bool]:
+        common = common_lines(pages[i], pages[j])
+        return common, len(common) > _ALIKE * max(len(pages[i]), len(pages[j]))
+
+    begins = [i for i in range(len(pages)) if not i or (pages[i] != pages[i - 1] and not aligned(i, i - 1)[1])]
+    found = []
+    for begin, end in zip(begins, [*begins[1:], len(pages)], strict=True):
+        kinds: list[int] = []
+        for i in range(begin, end):
+            if len(kinds) < 3 and all(pages[i] != pages[k] for k in kinds):
+                kinds.append(i)
+        for i in range(begin, end):
+            near = [aligned(i, j) for j in (begin - 1, end) if 0 <= j < len(pages)]
+            shared = [common for common, alike in near if not alike]
+            others = [k for k in kinds if pages[k] != pages[i]][:2]
+            if not shared and len(others) == 2:
+                shared = [aligned(i, others[0])[0] & aligned(i, others[1])[0]]
+            found.append(set().union(*shared))
+    return found
+
+
 def _difference(block: pa.Table) -> pa.Table:
     """Delete from the pages of a block what they share with their neighbours."""
     pages = block.sort_by("rank").to_pylist()
     lines = [[x for x, sure in zip(p["blocks"], p["in_article"], strict=True) if not sure] for p in pages]
+    template = [places for _, group in groupby(range(len(pages)), lambda i: pages[i]["host"]) for places in template_lines([lines[i] for i in group])]
     kept = []
     for i, page in enumerate(pages):
         if not page["own"]:
             continue
-        shared: set[int] = set()
-        for j in (i - 1, i + 1):
-            if 0 <= j < len(pages) and pages[j]["host"] == page["host"]:
-                common = common_lines(lines[i], lines[j])
-                if len(common) <= _COPY * max(len(lines[i]), len(lines[j])):
-                    shared |= common
         free = iter(range(len(lines[i])))
-        text = [x for x, sure in zip(page["blocks"], page["in_article"], strict=True) if sure or next(free) not in shared]
+        text = [x for x, sure in zip(page["blocks"], page["in_article"], strict=True) if sure or next(free) not in template[i]]
         kept.append({"page_id": page["page_id"], "url": page["url"], "blocks": text})
     kind = block.schema
     return pa.Table.from_pylist(kept, schema=pa.schema([kind.field("page_id"), kind.field("url"), kind.field("blocks")]))
@@ -172,7 +196,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Reads `page_id`, `url` and the whole `html`; a null or empty page has an empty text. White space
     within a block becomes one space, and blocks are joined by an empty line. Character references
-    are decoded. A page without a neighbour on its host keeps all lines that its markup leaves open.
+    are decoded. A page keeps all lines that its markup leaves open if its host has no other page, or only one that is nearly equal.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = materialize(

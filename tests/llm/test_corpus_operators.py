@@ -216,6 +216,18 @@ def test_page_differencing_deletes_the_template(spark):
     assert found[5] == "T\n\nOur site" and found[6] == found[8] == "" and found[7].startswith("Our site")
 
 
+def test_short_pages_lose_a_long_template(spark):
+    def page(*lines):
+        return "".join(f"<div>{x}</div>" for x in ("Site", "News", "Shop", *lines, "Help", "Terms", "Contact"))
+
+    story = [f"line {i}" for i in range(40)]
+    bodies = {"short.org": [["one"], ["two"], ["two"], ["three"]], "copy.org": [story, [*story[:-1], "edited"], ["other"]], "pair.org": [story, [*story[:-1], "edited"]]}
+    rows = [(f"{host} {i}", f"http://{host}/{i}", page(*lines)) for host, pages in bodies.items() for i, lines in enumerate(pages)]
+    found = {r.page_id: r.text.split("\n\n") for r in page_text.extract_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    assert all(found[f"{host} {i}"] == lines for host in ("short.org", "copy.org") for i, lines in enumerate(bodies[host]))
+    assert found["pair.org 0"][3:-3] == story
+
+
 def test_common_lines_is_longest():
     assert len(page_text.common_lines("abcbdab", "bdcaba")) == 4
     assert page_text.common_lines([], ["a"]) == set()
