@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm import language_model, leaks, mixing, near_duplicates, page_text, quality, secret_scan, toxicity, url_filter
+from rfmlens.llm import (
+    chat_format, fill_in_middle, filter_audit, language_model, leaks, mixing, near_duplicates, page_text, quality, secret_scan, toxicity, url_filter,
+)
 
 URL_RULES = (
     ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"),
@@ -80,3 +82,32 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, by a model of six of seven folds."""
     return language_model.score_texts(_table(spark, folder, "documents"), _in_fold(F.col("doc_id"), 7, 2))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in each of their 120 orders."""
+    judged = filter_audit.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.order_effects(filter_audit.count_survivors(judged))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rewritten for filling in its middle, and of the text restored from that."""
+    rewritten = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return rewritten.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
+
+
+def chat_digests(conversations: DataFrame, vocabulary_path: str) -> DataFrame:
+    """Digests of conversations, read back from their token ids and loss masks."""
+    read = chat_format.read_chats(chat_format.format_chats(conversations, vocabulary_path), vocabulary_path)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
