@@ -2,7 +2,7 @@
 
 from rfmlens.functions.amounts import amount_or_zero, parse_amount, to_cents
 from rfmlens.functions.text import UNICODE_WHITESPACE, blank_to_null, strip_unicode
-from rfmlens.functions.timestamps import parse_wallclock, whole_days_between
+from rfmlens.functions.timestamps import parse_wallclock, seconds_between, whole_days_between
 
 __all__ = [
     "UNICODE_WHITESPACE",
@@ -10,6 +10,7 @@ __all__ = [
     "blank_to_null",
     "parse_amount",
     "parse_wallclock",
+    "seconds_between",
     "strip_unicode",
     "to_cents",
     "whole_days_between",

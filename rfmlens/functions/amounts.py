@@ -28,6 +28,6 @@ def amount_or_zero(col: Column | str) -> Column:
 
 
 def to_cents(col: Column | str) -> Column:
-    """A two-place decimal amount as exact integer cents."""
+    """A two-place decimal amount as whole cents, in a type that holds any amount."""
     c = F.col(col) if isinstance(col, str) else col
-    return (c * 100).cast("bigint")
+    return (c * 100).cast("decimal(28,0)")

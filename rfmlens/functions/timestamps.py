@@ -20,3 +20,12 @@ def whole_days_between(later: Column | str, earlier: Column | str) -> Column:
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return F.extract(F.lit("DAY"), a - b).cast("int")
+
+
+def seconds_between(later: Column | str, earlier: Column | str) -> Column:
+    """Elapsed seconds from ``earlier`` to ``later`` with microseconds; negative when it is later."""
+    a = F.col(later) if isinstance(later, str) else later
+    b = F.col(earlier) if isinstance(earlier, str) else earlier
+    part = {unit: F.extract(F.lit(unit), a - b) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("bigint") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return (minutes * 60 + part["SECOND"]).cast("decimal(20,6)")

@@ -459,3 +459,94 @@ SELECT w.table_name, w.column_name, w.required,
                WHERE c.table_name = w.table_name AND c.column_name = w.column_name) AS present
 FROM wanted w"""
 )
+
+_DATED_CTES = f"""{FACTS_CTES},
+dated AS (
+    SELECT *, order_purchase_timestamp AS ts, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+    FROM order_facts WHERE order_purchase_timestamp IS NOT NULL
+)"""
+CUSTOMER_LIFETIME_GAPS = f"""
+WITH {_DATED_CTES},
+purchases AS (
+    SELECT customer_unique_id, order_id, min(ts) AS ts FROM dated WHERE customer_unique_id IS NOT NULL GROUP BY ALL
+),
+gaps AS (
+    SELECT customer_unique_id, date_sub('day', lag(ts) OVER (PARTITION BY customer_unique_id ORDER BY ts), ts) AS gap FROM purchases
+)
+SELECT customer_unique_id, count(*) AS purchases, median(gap) AS median_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM gaps GROUP BY customer_unique_id HAVING count(*) >= 2"""
+PURCHASE_RETENTION = f"""
+WITH {_DATED_CTES},
+started AS (
+    SELECT *, min(month) OVER (PARTITION BY customer_unique_id) AS first_month FROM dated WHERE customer_unique_id IS NOT NULL
+),
+sizes AS (SELECT first_month, count(DISTINCT customer_unique_id) AS group_persons FROM started GROUP BY first_month)
+SELECT first_month, CAST(date_diff('month', first_month, month) AS INTEGER) AS months_since, any_value(group_persons) AS group_persons,
+       count(DISTINCT customer_unique_id) AS active_persons,
+       count(DISTINCT customer_unique_id) / any_value(group_persons) AS retention, sum(payment_value) AS Revenue
+FROM started JOIN sizes USING (first_month) GROUP BY first_month, month"""
+STATE_TREND_SHARE = f"""
+WITH {_DATED_CTES}
+SELECT month, customer_state, sum(payment_value) AS Revenue,
+       CASE WHEN sum(sum(payment_value)) OVER (PARTITION BY month) <> 0
+            THEN CAST(sum(payment_value) AS DOUBLE) / CAST(sum(sum(payment_value)) OVER (PARTITION BY month) AS DOUBLE) END AS share
+FROM dated GROUP BY month, customer_state"""
+DELIVERY_PERFORMANCE = f"""
+WITH {CUSTOMERS_CLEAN_CTE},
+timed AS (
+    SELECT customer_id, {_ts("order_purchase_timestamp")} AS bought, {_ts("order_delivered_customer_date")} AS arrived,
+           {_ts("order_estimated_delivery_date")} AS promised
+    FROM ({ORDER_STATUS_UPSERT}) WHERE order_status = 'delivered'
+)
+SELECT customer_state, count(*) AS orders, count(*) FILTER (CAST(arrived AS DATE) > CAST(promised AS DATE)) AS late_orders,
+       count(*) FILTER (CAST(arrived AS DATE) > CAST(promised AS DATE)) / count(*) AS late_share,
+       avg(date_diff('second', bought, arrived)) / 86400 AS mean_days
+FROM timed LEFT JOIN customers_clean USING (customer_id)
+WHERE bought IS NOT NULL AND arrived IS NOT NULL AND promised IS NOT NULL GROUP BY customer_state"""
+SELLER_CONCENTRATION = f"""
+WITH {FACTS_CTES},
+sellers AS (
+    SELECT seller_id, count(*) AS line_count, CAST(sum(COALESCE({_amount("price")}, 0)) AS DECIMAL(38,2)) AS revenue
+    FROM order_lines WHERE order_id IN (SELECT order_id FROM order_facts) GROUP BY seller_id
+)
+SELECT seller_id, line_count, revenue, line_count / sum(line_count) OVER () AS line_share,
+       CAST(revenue AS DOUBLE) / NULLIF(CAST(sum(revenue) OVER () AS DOUBLE), 0) AS revenue_share,
+       seller_id = '5e11e7000000000000000000000beef1' AS is_in_house
+FROM sellers"""
+LATE_ARRIVAL_PROFILE = f"""
+WITH order_rows AS (SELECT order_id, ingested_at, {_ts("order_purchase_timestamp")} AS bought FROM purchase_orders),
+arrivals AS (
+    SELECT 'purchase_orders' AS table_name, ingested_at, bought FROM order_rows
+    UNION ALL
+    SELECT 'order_payments', p.ingested_at, (SELECT min(bought) FROM order_rows o WHERE o.order_id = p.order_id) FROM order_payments p
+),
+bands AS (
+    SELECT table_name, CAST(floor((epoch_us(ingested_at) - epoch_us(bought)) / 86400000000) AS INTEGER) AS delay_days, count(*) AS row_count
+    FROM arrivals GROUP BY ALL
+)
+SELECT *, CASE WHEN delay_days IS NOT NULL THEN
+    COALESCE((SELECT sum(row_count) FROM bands b WHERE b.table_name = a.table_name AND b.delay_days > a.delay_days), 0) END AS later_rows
+FROM bands a"""
+REVENUE_RECONCILIATION = f"""
+WITH {FACTS_CTES},
+judged AS (
+    SELECT order_id, payment_value AS paid, (SELECT count(*) FROM order_payments r WHERE r.order_id = p.order_id) AS payment_rows,
+           CASE WHEN order_id NOT IN (SELECT order_id FROM purchase_orders) THEN 'unknown_order'
+                WHEN order_id NOT IN (SELECT order_id FROM order_facts) THEN 'not_delivered'
+                WHEN order_id NOT IN (SELECT order_id FROM order_facts WHERE customer_unique_id IS NOT NULL) THEN 'no_person'
+                ELSE 'scored' END AS outcome,
+           COALESCE((SELECT sum(f.payment_value) FROM order_facts f WHERE f.order_id = p.order_id), 0) AS reported
+    FROM payments_agg p
+)
+SELECT outcome, count(*) AS orders, sum(payment_rows) AS payment_rows, sum(paid) AS paid, sum(reported) AS reported FROM judged GROUP BY outcome"""
+REPORT_CUBE = f"""
+WITH {RFM_CTES},
+placed AS (
+    SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, f.customer_state, r.Segment, f.customer_unique_id, f.payment_value
+    FROM order_facts f LEFT JOIN rfm r USING (customer_unique_id) WHERE order_purchase_timestamp IS NOT NULL
+)
+SELECT month, customer_state, Segment, grouping(month) = 0 AS by_month, grouping(customer_state) = 0 AS by_state,
+       grouping(Segment) = 0 AS by_segment, sum(payment_value) AS Revenue, count(*) AS Orders, count(DISTINCT customer_unique_id) AS persons
+FROM placed GROUP BY CUBE (month, customer_state, Segment)"""
+#: The facts of exports without a status, a freight or a sequence column.
+REFRESH_FROM_PLAIN_EXPORTS = ORDER_FACTS.replace("WHERE order_status = 'delivered'", "").replace(_amount("freight_value"), "0")

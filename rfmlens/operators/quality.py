@@ -72,13 +72,9 @@ def unpaid_delivered_orders(delivered: DataFrame, payments: DataFrame) -> DataFr
     return delivered.join(paid, "order_id", "left_anti")
 
 
-def payment_item_mismatch(facts: DataFrame, items_agg: DataFrame) -> DataFrame:
-    """Distinct fact orders with lines whose payment total differs from price plus freight."""
-    with_lines = (
-        facts.select("order_id", "payment_value", "total_price", "total_freight")
-        .distinct()
-        .join(items_agg.select("order_id"), "order_id", "left_semi")
-    )
+def payment_item_mismatch(delivered: DataFrame, payments_agg: DataFrame, items_agg: DataFrame) -> DataFrame:
+    """Delivered, paid orders with lines whose payment total differs from price plus freight."""
+    with_lines = delivered.select("order_id").distinct().join(payments_agg, "order_id").join(items_agg, "order_id")
     diff = F.col("payment_value") - (F.col("total_price") + F.col("total_freight"))
     return with_lines.where(diff != 0).select(
         "order_id", "payment_value", "total_price", "total_freight", diff.cast("decimal(29,2)").alias("difference")

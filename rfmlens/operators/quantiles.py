@@ -5,10 +5,10 @@ once a metric (such as money in cents) has a distinct value per person. The exac
 keeps every task's work bounded whatever the row count:
 
 1. count rows per distinct ``(metric, value)`` (hash aggregate with map-side combine);
-2. map each value to an order-preserving bucket: values below ``2**16`` are their own bucket,
-   larger ones share a bucket with the values that agree in their top 16 bits, so a bucket
-   spans at most ``2**(bits - 16)`` integers and a metric has at most about 1.6 million
-   buckets; prefix-sum the bucket totals per metric with one window;
+2. map each value to an order-preserving bucket: values of up to five digits are their own
+   bucket, longer ones share a bucket with the values that agree in length and first five
+   digits, so a metric has at most 90,000 buckets for each further digit; prefix-sum the bucket
+   totals per metric with one window;
 3. keep the buckets holding the ranks ``floor((n - 1) p)`` and ``ceil((n - 1) p)``;
 4. rank the distinct values inside those few buckets only, and interpolate linearly.
 """
@@ -21,41 +21,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
-_EXACT_BITS = 16
+_VALUE = "decimal(28,0)"
+_EXACT_DIGITS = 5
 
 
 def _long_values(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Unpivot ``metrics`` into ``(metric, v)`` rows, dropping nulls."""
     stacked = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("v")) for m in metrics])
+            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast(_VALUE).alias("v")) for m in metrics])
         ).alias("_mv")
     )
     return stacked.select("_mv.metric", "_mv.v").where(F.col("v").isNotNull())
 
 
 def bucket_of(v: Column) -> Column:
-    """An order-preserving bucket id of a bigint: ``a < b`` implies ``bucket(a) <= bucket(b)``.
+    """An order-preserving bucket id of an integer: ``a < b`` implies ``bucket(a) <= bucket(b)``.
 
-    For ``u >= 0`` with ``k`` significant bits, ``k <= 16`` keeps ``u`` itself; otherwise the
-    bucket is the block of ``2**(k - 16)`` consecutive integers sharing ``u``'s top 16 bits.
-    Negative values mirror the non-negative ones below zero.
+    A value from 0 to 99,999 is its own bucket. A longer one is in the block of all integers that
+    share its length and its first five digits. Negative values mirror the others below zero.
     """
-    u = F.when(v >= 0, v).otherwise(-v - 1)
-    # Significant bits of u, from its binary text; 0 needs no shift.
-    shift = F.greatest(F.length(F.bin(u)) - _EXACT_BITS, F.lit(0))
-    half = 1 << (_EXACT_BITS - 1)
-    top = F.call_function("shiftright", u, shift)
-    g = F.when(shift == 0, u).otherwise(F.lit(2 * half) + (shift - 1) * half + (top - half))
-    return F.when(v >= 0, g).otherwise(-g - 1)
+    digits = F.when(v >= 0, v).otherwise(-v - 1).cast("string")
+    beyond = F.length(digits) - _EXACT_DIGITS
+    top = F.substring(digits, 1, _EXACT_DIGITS).cast("bigint")
+    block = F.when(beyond <= 0, top).otherwise(top + beyond * 9 * 10 ** (_EXACT_DIGITS - 1))
+    return F.when(v >= 0, block).otherwise(-block - 1)
 
 
 def exact_quantiles(df: DataFrame, metrics: Sequence[str], probabilities: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact linear-interpolation percentiles of integer columns.
+    """Exact linear-interpolation percentiles of integer columns, whole decimals included.
 
     Returns ``(metric, p, value)``: for ``n`` non-null values sorted ascending and
     ``h = (n - 1) p``, ``value = v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
-    Metrics without values get no rows.
+    ``value`` is a decimal with six places, exact for quartiles of any size. Metrics without
+    values get no rows.
     """
     probs = [float(p) for p in probabilities]
     counts = _long_values(df, metrics).groupBy("metric", "v").agg(F.count(F.lit(1)).alias("cnt"))
@@ -92,10 +91,10 @@ def exact_quantiles(df: DataFrame, metrics: Sequence[str], probabilities: Sequen
     h = (F.col("n") - 1) * F.col("p")
     lo = F.floor(h).cast("bigint")
     hi = F.ceil(h).cast("bigint")
-    v_lo = F.element_at("at", lo).cast("double")
-    v_hi = F.element_at("at", hi).cast("double")
+    v_lo, v_hi = F.element_at("at", lo), F.element_at("at", hi)
+    between = (h - lo).cast("decimal(7,6)")
     return located.select("metric", "n", "at", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")).select(
-        "metric", "p", (v_lo + (h - lo) * (v_hi - v_lo)).alias("value")
+        "metric", "p", (v_lo + between * (v_hi - v_lo)).cast("decimal(38,6)").alias("value")
     )
 
 

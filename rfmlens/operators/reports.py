@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens import schemas
@@ -19,6 +19,15 @@ def _mean(total, count):
     return F.coalesce(F.try_divide(total.cast("double"), count.cast("double")), F.lit(0.0))
 
 
+def share_of_total(column: str, *keys: str) -> Column:
+    """A number's fraction of its sum over the rows with the same keys, null where that is 0.
+
+    For grouped rows only: all rows with the same keys come into one task.
+    """
+    total = F.sum(column).over(Window.partitionBy(*keys))
+    return F.when(total != 0, F.col(column).cast("double") / total.cast("double"))
+
+
 def _kpi_columns():
     return [
         F.count(F.lit(1)).alias("customers"),
@@ -72,12 +81,7 @@ def segment_summary(cohort: DataFrame) -> DataFrame:
 def segment_revenue_share(cohort: DataFrame) -> DataFrame:
     """Each segment's fraction of the cohort's Monetary; null everywhere when the total is 0."""
     per_segment = cohort.groupBy("Segment").agg(F.sum("Monetary").cast(schemas.TOTAL_MONEY).alias("Revenue"))
-    total = cohort.agg(F.sum("Monetary").alias("_total"))
-    return per_segment.crossJoin(F.broadcast(total)).select(
-        "Segment",
-        "Revenue",
-        F.when(F.col("_total") != 0, F.col("Revenue").cast("double") / F.col("_total").cast("double")).alias("share"),
-    )
+    return per_segment.select("Segment", "Revenue", share_of_total("Revenue").alias("share"))
 
 
 def rfm_scatter(cohort: DataFrame) -> DataFrame:
@@ -92,12 +96,12 @@ def histogram(values: DataFrame, column: str, bins: int = BINS, scale: float = 1
     when ``hi = lo``. The range is one broadcast row; counting is a hash aggregate on the bin.
     ``lower``/``upper`` are divided by ``scale`` (100 turns cents into currency units).
     """
-    x = values.select(F.col(column).cast("bigint").alias("x")).where(F.col("x").isNotNull())
+    x = values.select(F.col(column).cast("decimal(28,0)").alias("x")).where(F.col("x").isNotNull())
     rng = x.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     span = F.col("hi") - F.col("lo")
     binned = x.crossJoin(F.broadcast(rng)).select(
         F.when(span == 0, F.lit(0))
-        .otherwise(F.least(F.floor(((F.col("x") - F.col("lo")) * bins) / span), F.lit(bins - 1)))
+        .otherwise(F.least(F.call_function("div", (F.col("x") - F.col("lo")) * bins, span), F.lit(bins - 1)))
         .cast("int")
         .alias("bin"),
         "lo",
@@ -190,37 +194,61 @@ def daily_trend_by_state(facts: DataFrame, flt: ReportFilter = ReportFilter()) -
     )
 
 
+def state_trend_share(facts: DataFrame, flt: ReportFilter = ReportFilter()) -> DataFrame:
+    """Revenue per purchase month and state, and its share of the month's; a null state is its own group."""
+    months = filter_orders(facts, flt).groupBy(F.trunc("order_date", "month").alias("month"), "customer_state").agg(
+        F.sum("payment_value").cast(schemas.TOTAL_MONEY).alias("Revenue")
+    )
+    return months.select("month", "customer_state", "Revenue", share_of_total("Revenue", "month").alias("share"))
+
+
+def report_cube(facts: DataFrame, rfm: DataFrame) -> DataFrame:
+    """Revenue, orders and persons for every mix of month, state and segment, and for all their totals.
+
+    ``by_month``, ``by_state`` and ``by_segment`` tell which of the three a row is split by; a null in
+    another column stands for all values. Fact rows are summed per month, state and person before they
+    are multiplied for the totals.
+    """
+    keys = ("month", "customer_state", "Segment")
+    month = F.trunc(F.to_date(schemas.PURCHASE_TS), "month").alias("month")
+    per_person = facts.where(F.col(schemas.PURCHASE_TS).isNotNull()).groupBy(month, "customer_state", _PERSON).agg(
+        F.sum("payment_value").alias("Revenue"), F.count(F.lit(1)).alias("Orders")
+    )
+    return per_person.join(rfm.select(_PERSON, "Segment"), _PERSON, "left").cube(*keys).agg(
+        *[(F.grouping(key) == 0).alias(name) for key, name in zip(keys, ("by_month", "by_state", "by_segment"), strict=True)],
+        F.sum("Revenue").cast(schemas.TOTAL_MONEY).alias("Revenue"),
+        F.sum("Orders").alias("Orders"),
+        F.count_distinct(_PERSON).alias("persons"),
+    )
+
+
+def cube_report(cube: DataFrame, *, by_month: bool = False, by_state: bool = False, by_segment: bool = False) -> DataFrame:
+    """The figures of a stored :func:`report_cube` split by the chosen columns."""
+    split = {"month": by_month, "customer_state": by_state, "Segment": by_segment}
+    rows = cube.where((F.col("by_month") == by_month) & (F.col("by_state") == by_state) & (F.col("by_segment") == by_segment))
+    return rows.select(*[column for column, chosen in split.items() if chosen], "Revenue", "Orders", "persons")
+
+
 def monthly_trend(facts: DataFrame, flt: ReportFilter = ReportFilter()) -> DataFrame:
     """Revenue, fact rows and distinct persons per purchase month.
 
-    Distinct persons per month come from a two-level aggregate: (month, person) pairs first,
-    which collapses the hot guest person map-side, then a count per month.
+    Rows are summed per month and person first, which collapses the hot guest person map-side,
+    then per month, so one pass over the facts gives all three figures.
     """
     rows = filter_orders(facts, flt).withColumn("month", F.trunc("order_date", "month"))
-    money = rows.groupBy("month").agg(
-        F.sum("payment_value").cast(schemas.TOTAL_MONEY).alias("Revenue"),
-        F.count(F.lit(1)).alias("Orders"),
-    )
-    persons = (
-        rows.where(F.col(_PERSON).isNotNull())
-        .select("month", _PERSON)
-        .distinct()
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("persons"))
-    )
-    return money.join(persons, "month", "left").select(
-        "month", "Revenue", "Orders", F.coalesce("persons", F.lit(0).cast("bigint")).alias("persons")
+    per_person = rows.groupBy("month", _PERSON).agg(F.sum("payment_value").alias("Revenue"), F.count(F.lit(1)).alias("Orders"))
+    return per_person.groupBy("month").agg(
+        F.sum("Revenue").cast(schemas.TOTAL_MONEY).alias("Revenue"),
+        F.sum("Orders").alias("Orders"),
+        F.count(_PERSON).alias("persons"),
     )
 
 
 def payment_mix(payments: DataFrame) -> DataFrame:
     """Percentage of payment rows per non-null type, ranked by share then type."""
-    typed = payments.where(F.col("payment_type").isNotNull())
-    counts = typed.groupBy("payment_type").agg(F.count(F.lit(1)).alias("_rows"))
-    total = typed.agg(F.count(F.lit(1)).alias("_total"))
-    shares = counts.crossJoin(F.broadcast(total)).select(
-        "payment_type", (F.col("_rows") * 100 / F.col("_total")).alias("percent")
-    )
+    counts = payments.where(F.col("payment_type").isNotNull()).groupBy("payment_type").agg(F.count(F.lit(1)).alias("_rows"))
+    total = F.sum("_rows").over(Window.partitionBy())
+    shares = counts.select("payment_type", (F.col("_rows") * 100 / total).alias("percent"))
     w = Window.orderBy(F.col("percent").desc(), F.col("payment_type").asc())
     return shares.select(F.row_number().over(w).cast("int").alias("position"), "payment_type", "percent")
 

@@ -47,7 +47,7 @@ def rfm_metrics(facts: DataFrame) -> DataFrame:
 
 
 def _metric_values(metrics: DataFrame) -> DataFrame:
-    """The three metrics as integers: days, rows and cents."""
+    """The three metrics as whole numbers: days, rows and cents."""
     return metrics.select(
         F.col("Recency"), F.col("Frequency"), to_cents("Monetary").alias("Monetary")
     )

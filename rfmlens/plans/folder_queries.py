@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rfmlens import schemas
 from rfmlens.filters import ReportFilter
-from rfmlens.operators import cleaning, cohorts, history, profiling, quality, reports, scoring, upserts
+from rfmlens.operators import cleaning, cohorts, history, loyalty, operations, profiling, quality, reports, scoring, upserts
 from rfmlens.operators.cleaning import clean_customers as _clean_customers
 from rfmlens.operators.totals import item_totals as _item_totals
 from rfmlens.operators.totals import payment_totals as _payment_totals
@@ -243,6 +243,18 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_trend(_wb(spark, folder).facts_plan, _DEFAULT)
 
 
+def state_trend_share(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.state_trend_share(_wb(spark, folder).facts_plan, _DEFAULT)
+
+
+def report_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the figures of every mix of month, state and segment, and return the stored table."""
+    wb = _wb(spark, folder)
+    out = join_path(wb.work_dir, "report_cube")
+    reports.report_cube(wb.purchases, wb.rfm).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_mix(read_raw_parquet(spark, folder).payments)
 
@@ -269,6 +281,42 @@ def orders_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_and_read_back(spark, cohorts.filter_orders(_wb(spark, folder).facts, _DEFAULT), out)
 
 
+# -- repeat purchases and operations --------------------------------------------------------
+
+
+def customer_lifetime_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.purchase_gaps(_wb(spark, folder).facts_plan)
+
+
+def purchase_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return loyalty.purchase_retention(_wb(spark, folder).facts_plan)
+
+
+def repurchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast from purchases that are written once, since persons are both learned from and judged."""
+    return loyalty.repurchase_forecast(_wb(spark, folder).purchases)
+
+
+def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    wb = _wb(spark, folder)
+    return operations.delivery_performance(wb.raw.orders, wb.customers_clean)
+
+
+def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    wb = _wb(spark, folder)
+    return operations.seller_concentration(wb.raw.lines, wb.delivered, wb.raw.payments)
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_raw_parquet(spark, folder)
+    return operations.late_arrivals(raw.orders, raw.payments)
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    wb = _wb(spark, folder)
+    return operations.revenue_reconciliation(wb.raw.orders, wb.raw.payments, wb.customers_clean)
+
+
 # -- profiling and data quality -------------------------------------------------------------
 
 
@@ -312,7 +360,7 @@ def unpaid_delivered_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_item_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     wb = _wb(spark, folder)
-    return quality.payment_item_mismatch(wb.facts_plan, wb.items_agg)
+    return quality.payment_item_mismatch(wb.delivered, wb.payments_agg, wb.items_agg)
 
 
 def conflicting_customer_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.cohorts import PURCHASE_MONTH, with_purchase_month
 from rfmlens.operators.facts import assemble_order_facts
+from rfmlens.operators.quality import quarantine_bad_rows
 from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.totals import item_totals, payment_totals
 from rfmlens.plans.storage import join_path, path_exists, write_all_counted, write_parquet, write_parquet_counted
@@ -93,9 +94,13 @@ def full_refresh(
     save: bool = True,
     score: bool = True,
     partition_by_month: bool = False,
+    quarantine: bool = False,
 ) -> RefreshResult:
     """Build facts and side tables from ``raw`` and score them, all inside ``out_dir``.
 
+    With ``quarantine`` it first writes the table ``quarantine``, which lists the raw rows that
+    cleaning repairs or drops.
+
     Scoring always reads the fact table this same run wrote. With ``save`` off the facts go
     to a work sub-folder that is not reported. The mark ``_REFRESH_OK`` lists the row counts
     of a finished run. It says "unfinished" from before the first write until the last one, so
@@ -104,8 +109,11 @@ def full_refresh(
     require_all(raw)
     _write_mark(spark, out_dir, {UNFINISHED: 0})
     facts_dir = out_dir if save else join_path(out_dir, "_work")
-    built = build_order_facts(spark, raw, facts_dir, partition_by_month)
     result = RefreshResult(out_dir)
+    if quarantine:
+        result.paths["quarantine"] = join_path(out_dir, "quarantine")
+        result.row_counts["quarantine"] = write_parquet_counted(quarantine_bad_rows(raw), result.paths["quarantine"])
+    built = build_order_facts(spark, raw, facts_dir, partition_by_month)
     if save:
         result.paths.update(built.paths)
         result.row_counts.update(built.row_counts)

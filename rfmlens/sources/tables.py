@@ -61,13 +61,15 @@ def read_raw_csv(spark: SparkSession, paths: dict[str, str]) -> RawTables:
 
     Every cell is read as text (the header decides the column names, never positions), the
     missing-value tokens and empty cells become null, and declared columns are cast by name.
-    A missing required column fails the read.
+    A missing required column fails the read. Quoted text may hold line breaks, so one task reads
+    each file; large exports should come as several files.
     """
     frames = {}
     for table in schemas.RAW_TABLES:
         df = (
             spark.read.option("header", True)
             .option("escape", '"')
+            .option("multiLine", True)
             .option("inferSchema", False)
             .option("mode", "FAILFAST")
             .option("encoding", "UTF-8")

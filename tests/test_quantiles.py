@@ -35,7 +35,7 @@ def test_exact_matches_brute_force(spark, seed):
         for _ in range(rnd.randint(1, 400))
     ]
     df = spark.createDataFrame(rows, "a bigint, b bigint, c bigint").repartition(7)
-    got = {(r["metric"], r["p"]): r["value"] for r in exact_quantiles(df, ["a", "b", "c"]).collect()}
+    got = {(r["metric"], r["p"]): float(r["value"]) for r in exact_quantiles(df, ["a", "b", "c"]).collect()}
     for i, m in enumerate("abc"):
         for p in (0.25, 0.5, 0.75):
             assert got[(m, p)] == pytest.approx(brute([r[i] for r in rows], p), rel=1e-12, abs=1e-9)

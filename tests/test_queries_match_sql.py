@@ -66,6 +66,14 @@ CASES = {
     "repeated_order_rows": (q.repeated_order_rows, sql.REPEATED_ORDER_ROWS),
     "null_counts": (q.null_counts, sql.NULL_COUNTS),
     "input_schema_validation": (q.input_schema_validation, sql.INPUT_SCHEMA_VALIDATION),
+    "customer_lifetime_gaps": (q.customer_lifetime_gaps, sql.CUSTOMER_LIFETIME_GAPS),
+    "purchase_retention": (q.purchase_retention, sql.PURCHASE_RETENTION),
+    "state_trend_share": (q.state_trend_share, sql.STATE_TREND_SHARE),
+    "delivery_performance": (q.delivery_performance, sql.DELIVERY_PERFORMANCE),
+    "seller_concentration": (q.seller_concentration, sql.SELLER_CONCENTRATION),
+    "late_arrival_profile": (q.late_arrival_profile, sql.LATE_ARRIVAL_PROFILE),
+    "revenue_reconciliation": (q.revenue_reconciliation, sql.REVENUE_RECONCILIATION),
+    "report_cube": (q.report_cube, sql.REPORT_CUBE),
 }
 
 FOLDERS = ("sf0.001", "odd")
