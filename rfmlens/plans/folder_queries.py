@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from rfmlens import schemas
 from rfmlens.filters import ReportFilter
-from rfmlens.operators import cleaning, cohorts, history, loyalty, operations, profiling, quality, reports, scoring, upserts
+from rfmlens.operators import cleaning, cohorts, history, loyalty, operations, profiling, quality, reports, scoring
 from rfmlens.operators.cleaning import clean_customers as _clean_customers
 from rfmlens.operators.totals import item_totals as _item_totals
 from rfmlens.operators.totals import payment_totals as _payment_totals
 from rfmlens.plans import refresh
-from rfmlens.plans.storage import BucketedTable, join_path, new_run_folder
+from rfmlens.plans.storage import join_path, new_run_folder
 from rfmlens.plans.workbench import Workbench
 from rfmlens.sources.csv_io import export_and_read_back
 from rfmlens.sources.tables import input_schema_report, read_raw_parquet
@@ -73,14 +73,6 @@ def item_totals_without_freight(spark: SparkSession, folder: str) -> DataFrame:
     return _item_totals(read_raw_parquet(spark, folder).lines.drop("freight_value"))
 
 
-def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the raw order rows into a stored order table keyed by order id, newest winning."""
-    store = BucketedTable(spark, join_path(new_run_folder(spark), "orders_latest"), "order_id")
-    batch = read_raw_parquet(spark, folder).orders
-    store.upsert(batch, 1, lambda stored, rows: upserts.merge_versions(stored, rows, "order_id", "ingested_at", "max"))
-    return store.read()
-
-
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table beside the clean outputs and return it."""
     out = new_run_folder(spark)

@@ -1,4 +1,4 @@
-"""Table writes, and tables that are updated bucket by bucket, on any Hadoop-compatible file system."""
+"""Table writes, and tables that grow by appended changes, on any Hadoop-compatible file system."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_MARK = "_SUCCESS"
@@ -133,48 +133,52 @@ class VersionedTable:
             self._written.remove(version)
 
 
-class BucketedTable(VersionedTable):
-    """A table in hash buckets of a key, of which each version holds only those that it changed.
+class ChangeTable:
+    """A table kept as the rows that each batch appended; readers combine them.
 
-    The newest version of a bucket, ``<root>/v=<n>/bucket=<b>``, is the current one. An upsert
-    reads and writes the buckets of its own keys and leaves the files of all others alone. The
-    number of buckets must stay the same for the life of the table. Rows may change but a bucket
-    must not lose its last row.
+    Batch ``n`` writes ``<root>/batch=<n>`` and touches nothing else, so its cost follows the batch and
+    not the table. A batch that runs again replaces its own rows. ``combine`` turns appended rows into
+    the table, and must do the same with a mix of combined and new rows. ``merge`` stores the combined
+    rows so far as ``<root>/merged=<n>``, from which readers then start; run it now and then.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 16):
-        super().__init__(spark, root)
-        self.key = key
-        self.buckets = buckets
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets that the keys of some rows fall into."""
-        return {r[0] for r in rows.select(self._bucket()).distinct().collect()}
-
-    def _newest(self, below: int | None = None) -> dict[int, int]:
-        newest = {}
-        for version in self.versions():
-            if below is None or version < below:
-                for name in list_children(self.spark, self.path(version)):
-                    if name.startswith("bucket="):
-                        newest[int(name.removeprefix("bucket="))] = version
-        return newest
-
-    def read(self, below: int | None = None, buckets: set[int] | None = None) -> DataFrame | None:
-        """The current rows, or those before a version, of all or some buckets; None without any."""
-        newest = self._newest(below)
-        paths = [join_path(self.path(v), f"bucket={b}") for b, v in newest.items() if buckets is None or b in buckets]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def upsert(self, rows: DataFrame, version: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-        """Replace the buckets of the rows' keys by what `merge` makes of their stored rows and these."""
-        merged = merge(self.read(version, self.buckets_of(rows)), rows)
-        placed = merged.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
-        placed.write.mode("overwrite").partitionBy("bucket").parquet(self.path(version))
-        self._written.add(version)
-        in_use = {*self._newest(version).values(), *self._newest().values()}
-        for old in [v for v in self.versions() if v < version and v not in in_use]:
-            self._remove(old)
+    def __init__(self, spark: SparkSession, root: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.combine = combine
+        self._written: set[str] = set()
+
+    def _committed(self, kind: str) -> list[int]:
+        names = [n for n in list_children(self.spark, self.root) if n.startswith(f"{kind}=")]
+        return sorted(int(n.partition("=")[2]) for n in names if path_exists(self.spark, join_path(self.root, n, _COMMIT_MARK)))
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("overwrite").parquet(join_path(self.root, name))
+        self._written.add(name)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        self._write(rows, f"batch={batch}")
+
+    def read(self) -> DataFrame:
+        """All rows so far, combined."""
+        merged = self._committed("merged")[-1:]
+        batches = [b for b in self._committed("batch") if not merged or b > merged[0]]
+        names = [*(f"merged={m}" for m in merged), *(f"batch={b}" for b in batches)]
+        if not names:
+            return self.combine(self.spark.createDataFrame([], self.schema))
+        return self.combine(self.spark.read.schema(self.schema).parquet(*[join_path(self.root, n) for n in names]))
+
+    def merge(self) -> None:
+        """Store the combined rows, and delete the files they replace if this object wrote them.
+
+        Not while others read: they may still need these files.
+        """
+        batches = self._committed("batch")
+        if not batches:
+            return
+        replaced = {f"batch={b}" for b in batches} | {f"merged={m}" for m in self._committed("merged") if m < batches[-1]}
+        self._write(self.read(), f"merged={batches[-1]}")
+        for name in replaced & self._written:
+            remove_own(self.spark, join_path(self.root, name))
+            self._written.remove(name)

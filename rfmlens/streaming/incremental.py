@@ -1,256 +1,153 @@
 """Structured Streaming jobs that keep stored tables current as raw rows arrive.
 
-Each micro-batch is first reduced to one row per key and written to a folder named after it. From
-there it is merged into the buckets of the stored tables that hold its keys. Sums are updated by
-what the batch adds, so no table is read whole but the per-person metrics, which every new snapshot
-rescores. The stream itself keeps no state besides its offsets, and a row counts however late it is.
-
-Micro-batch ``n`` always writes version ``n``, computed from the versions below ``n``. A batch that
-runs again after a failure therefore gives the same tables instead of counting its rows twice.
-
-The merges run in the session that started the job, since Spark turns adaptive execution off in the
-session that it hands to a micro-batch.
+Each micro-batch appends its own rows, reduced to the needed columns, and neither reads nor rewrites
+what is stored. Readers combine the appended rows: payments and lines by sums, account records by
+the earliest export. So it makes no difference which of an order's rows comes first, how late it is,
+or how the rows are cut into batches. A late account record changes one row, not all of its orders.
+A stream keeps no state but its offsets, and a batch that runs again replaces what it appended.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rfmlens import schemas
-from rfmlens.functions import amount_or_zero, blank_to_null, parse_wallclock, whole_days_between
-from rfmlens.operators.cleaning import DELIVERED
+from rfmlens.functions import amount_or_zero, blank_to_null
+from rfmlens.operators.cleaning import delivered_orders
 from rfmlens.operators.facts import assemble_order_facts
-from rfmlens.operators.scoring import score_customers
-from rfmlens.operators.totals import payment_totals
-from rfmlens.operators.upserts import merge_versions, pick_per_key
-from rfmlens.plans.storage import BucketedTable, VersionedTable, join_path, path_exists
+from rfmlens.operators.reports import daily_trend
+from rfmlens.operators.scoring import rfm_metrics, score_customers
+from rfmlens.operators.upserts import pick_per_key
+from rfmlens.plans.storage import ChangeTable, VersionedTable, join_path
+from rfmlens.sources.tables import RawTables
 
 _PERSON = "customer_unique_id"
 
 
-def _with_stored(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    return rows if stored is None else stored.unionByName(rows)
+def _sum_per_order(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy("order_id").agg(*[F.sum(c).cast(schemas.MONEY).alias(c) for c in columns])
 
 
-def _run(stream: DataFrame, upsert, checkpoint: str):
-    """Feed everything that has arrived to `upsert`, batch by batch."""
-    query = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+def _paid(payments: DataFrame) -> DataFrame:
+    return payments.where("order_id is not null").select("order_id", amount_or_zero("payment_value").alias("payment_value"))
 
 
-# -- payment totals -------------------------------------------------------------------------
+def _priced(lines: DataFrame) -> DataFrame:
+    """Price and freight of every line; both are 0 without a price column."""
+    def amount(column: str):
+        return amount_or_zero(column) if {"price", column} <= set(lines.columns) else F.lit(0).cast(schemas.MONEY)
 
+    return lines.where("order_id is not null").select("order_id", amount("price").alias("total_price"), amount("freight_value").alias("total_freight"))
 
-def payment_totals_stream(payments: DataFrame, table_root: str, checkpoint: str) -> BucketedTable:
-    """Keep ``(order_id, payment_value)`` current from a stream of payment rows."""
-    spark = payments.sparkSession
-    table = BucketedTable(spark, join_path(table_root, "totals"), "order_id")
-    arrivals = VersionedTable(spark, join_path(table_root, "arrivals"))
 
-    def add(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-        total = F.sum("payment_value").cast(schemas.MONEY).alias("payment_value")
-        return _with_stored(stored, rows).groupBy("order_id").agg(total)
+def _recorded(records: DataFrame) -> DataFrame:
+    return records.select("customer_id", blank_to_null(_PERSON).alias(_PERSON), "customer_state", "ingest_seq")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(arrivals.commit(payment_totals(batch), batch_id), batch_id, add)
 
-    _run(payments, upsert, checkpoint)
-    return table
+def payments_table(spark: SparkSession, root: str) -> ChangeTable:
+    """Payment total per order."""
+    return ChangeTable(spark, root, f"order_id string, payment_value {schemas.MONEY}", _sum_per_order("payment_value"))
 
 
-# -- order facts ----------------------------------------------------------------------------
+def accounts_table(spark: SparkSession, root: str) -> ChangeTable:
+    """The earliest exported record of every account, with its ``ingest_seq``."""
+    schema = "customer_id string, customer_unique_id string, customer_state string, ingest_seq bigint"
+    return ChangeTable(spark, root, schema, lambda rows: pick_per_key(rows, "customer_id", "ingest_seq", "min"))
 
 
-def _order_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Order rows and payment rows as one stream of per-order events."""
-    status = F.col("order_status") if "order_status" in orders.columns else F.lit(DELIVERED)
-    order_rows = orders.select(
-        "order_id",
-        F.when(status == DELIVERED, F.struct(F.col("customer_id"), parse_wallclock(schemas.PURCHASE_TS).alias("ts"))).alias("delivered_row"),
-        F.lit(None).cast(schemas.AMOUNT_TYPE).alias("amount"),
-        F.lit(0).alias("is_payment"),
-    )
-    payment_rows = payments.select(
-        "order_id",
-        F.lit(None).cast("struct<customer_id:string,ts:timestamp_ntz>").alias("delivered_row"),
-        amount_or_zero("payment_value").alias("amount"),
-        F.lit(1).alias("is_payment"),
-    )
-    return order_rows.unionByName(payment_rows).where(F.col("order_id").isNotNull())
+def latest_orders_table(spark: SparkSession, root: str) -> ChangeTable:
+    """The latest version of every order, with all columns as given."""
+    return ChangeTable(spark, root, schemas.RAW_SCHEMAS[schemas.ORDERS], lambda rows: pick_per_key(rows, "order_id", "ingested_at", "max"))
 
 
-def sum_events(events: DataFrame) -> DataFrame:
-    """Per order: payment total and count, and the delivered rows."""
-    return events.groupBy("order_id").agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.MONEY).alias("payment_value"),
-        F.sum("is_payment").alias("payment_rows"),
-        F.collect_list("delivered_row").alias("delivered_rows"),
+def follow(stream: DataFrame, table: ChangeTable, checkpoint: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
+    """Start appending everything that has arrived in a stream to a table."""
+    return (
+        prepare(stream)
+        .writeStream.foreachBatch(table.append)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
-def add_orders(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Add what arrived for each order to what is stored of it."""
-    return _with_stored(stored, rows).groupBy("order_id").agg(
-        F.sum("payment_value").cast(schemas.MONEY).alias("payment_value"),
-        F.sum("payment_rows").alias("payment_rows"),
-        F.flatten(F.collect_list("delivered_rows")).alias("delivered_rows"),
-    )
+def payment_totals_stream(payments: DataFrame, table_root: str, checkpoint: str) -> ChangeTable:
+    """Keep ``(order_id, payment_value)`` current from a stream of payment rows."""
+    table = payments_table(payments.sparkSession, table_root)
+    follow(payments, table, checkpoint, _paid).awaitTermination()
+    return table
 
 
-def facts_of_orders(orders: DataFrame, customers_clean: DataFrame, items_agg: DataFrame) -> DataFrame:
-    """Fact rows of summed orders: one per delivered row of a paid order."""
-    paid = orders.where(F.col("payment_rows") > 0)
-    delivered = paid.select("order_id", F.explode("delivered_rows").alias("row")).select(
-        "order_id", "row.customer_id", F.col("row.ts").alias(schemas.PURCHASE_TS)
-    )
-    return assemble_order_facts(delivered, customers_clean, paid.select("order_id", "payment_value"), items_agg)
+def customer_dim_upsert(records: DataFrame, table_root: str, checkpoint: str) -> ChangeTable:
+    """Keep the clean accounts current from customer records that arrive in any order."""
+    table = accounts_table(records.sparkSession, table_root)
+    follow(records, table, checkpoint, _recorded).awaitTermination()
+    return table
 
 
-def replace_orders(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """The stored fact rows with those of the given rows' orders replaced."""
-    if stored is None:
-        return rows
-    return stored.join(rows.select("order_id").distinct(), "order_id", "left_anti").unionByName(rows)
+def order_status_upsert(orders: DataFrame, table_root: str, checkpoint: str) -> ChangeTable:
+    """Keep the latest version of every order current from a stream of order rows."""
+    table = latest_orders_table(orders.sparkSession, table_root)
+    follow(orders, table, checkpoint).awaitTermination()
+    return table
 
 
-class IncrementalFacts:
-    """The stored fact table, what it is built from, and the tables derived from it."""
+class LiveTables:
+    """Order facts, and what is derived from them, over four raw tables that stream in."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.arrivals = VersionedTable(spark, join_path(root, "arrivals"))
-        self.orders = BucketedTable(spark, join_path(root, "orders"), "order_id", buckets)
-        self.facts = BucketedTable(spark, join_path(root, "order_facts"), "order_id", buckets)
-        self.changes = VersionedTable(spark, join_path(root, "changes"))
-        self.daily = VersionedTable(spark, join_path(root, "daily_trend"))
-        self.persons = BucketedTable(spark, join_path(root, "person_metrics"), _PERSON, buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self.orders = ChangeTable(spark, join_path(root, "orders"), "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz", lambda rows: rows)
+        self.payments = payments_table(spark, join_path(root, "payments"))
+        lines = f"order_id string, total_price {schemas.MONEY}, total_freight {schemas.MONEY}"
+        self.lines = ChangeTable(spark, join_path(root, "lines"), lines, _sum_per_order("total_price", "total_freight"))
+        self.accounts = accounts_table(spark, join_path(root, "accounts"))
+        self.metrics = VersionedTable(spark, join_path(root, "person_metrics"))
         self.scored = VersionedTable(spark, join_path(root, "rfm"))
+        self.daily = VersionedTable(spark, join_path(root, "daily_trend"))
 
-    def update_facts(self, events: DataFrame, batch_id: int, customers_clean: DataFrame, items_agg: DataFrame) -> DataFrame:
-        """Merge a batch of order events; return the fact rows that it added and, with sign -1, replaced."""
-        arrived = self.arrivals.commit(sum_events(events), batch_id)
-        self.orders.upsert(arrived, batch_id, add_orders)
-        touched, keys = self.orders.buckets_of(arrived), arrived.select("order_id")
-        current = self.orders.read(batch_id + 1, touched)
-        if current is None:
-            current = arrived
-        changes = facts_of_orders(current.join(keys, "order_id", "left_semi"), customers_clean, items_agg).withColumn("sign", F.lit(1))
-        previous = self.facts.read(batch_id, touched)
-        if previous is not None:
-            changes = changes.unionByName(previous.join(keys, "order_id", "left_semi").withColumn("sign", F.lit(-1)))
-        changes = self.changes.commit(changes, batch_id)
-        self.facts.upsert(changes.where("sign = 1").drop("sign"), batch_id, replace_orders)
-        return changes
-
-    def update_daily(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the changes of each day to its revenue and orders."""
-        changed = changes.where(F.col(schemas.PURCHASE_TS).isNotNull()).select(
-            F.to_date(schemas.PURCHASE_TS).alias("order_date"), _signed("payment_value").alias("Revenue"), F.col("sign").cast("long").alias("Orders")
-        )
-        days = _with_stored(self.daily.read(batch_id), changed).groupBy("order_date")
-        self.daily.commit(days.agg(F.sum("Revenue").cast(schemas.TOTAL_MONEY).alias("Revenue"), F.sum("Orders").alias("Orders")), batch_id)
-
-    def update_scores(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the changes of each person to their metrics, then score every person.
-
-        The rows without a person count as one more person, who sets the snapshot but gets no score.
-        """
-        changed = changes.select(
-            _PERSON, F.col(schemas.PURCHASE_TS).alias("last_purchase"), F.col("sign").cast("long").alias("Frequency"),
-            _signed("payment_value").alias("Monetary"),
-        )
-        self.persons.upsert(_add_persons(None, changed), batch_id, _add_persons)
-        persons = self.persons.read(batch_id + 1)
-        if persons is None:
-            return
-        snapshot = persons.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("snapshot"))
-        metrics = persons.where(F.col(_PERSON).isNotNull()).crossJoin(F.broadcast(snapshot)).select(
-            _PERSON, whole_days_between("snapshot", "last_purchase").alias("Recency"), "Frequency", "Monetary"
-        )
-        self.scored.commit(score_customers(metrics), batch_id)
-
-
-def _signed(amount: str) -> Column:
-    return F.when(F.col("sign") > 0, F.col(amount)).otherwise(-F.col(amount))
-
-
-def _add_persons(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
-    return _with_stored(stored, rows).groupBy(_PERSON).agg(
-        F.max("last_purchase").alias("last_purchase"),
-        F.sum("Frequency").alias("Frequency"),
-        F.sum("Monetary").cast(schemas.MONEY).alias("Monetary"),
-    )
+    def facts(self) -> DataFrame:
+        """The order facts of everything that has arrived."""
+        return assemble_order_facts(self.orders.read(), self.accounts.read().drop("ingest_seq"), self.payments.read(), self.lines.read())
 
+    def merge(self) -> None:
+        """Combine what many small batches appended."""
+        for table in (self.orders, self.payments, self.lines, self.accounts):
+            table.merge()
 
-def run_incremental_facts(
-    orders: DataFrame,
-    payments: DataFrame,
-    customers_clean: DataFrame,
-    items_agg: DataFrame,
-    root: str,
-    checkpoint: str,
-    with_daily_trend: bool = False,
-    with_scores: bool = False,
-    buckets: int = 16,
-) -> IncrementalFacts:
-    """Keep the order fact table (and optionally the daily trend and scores) current.
-
-    ``orders`` and ``payments`` are streaming DataFrames of raw rows; ``customers_clean`` and
-    ``items_agg`` are the static clean customers and per-order line totals, written once under
-    ``root`` when the job starts. A late payment or a re-sent delivered row updates the fact rows
-    of its order in place, whatever its delay. ``buckets`` must be the same in every run over one
-    ``root``; a table needs about one for every few GB that it will hold.
-    """
-    spark = orders.sparkSession
-    store = IncrementalFacts(spark, root, buckets)
-    customers_clean = _stored_once(customers_clean, join_path(root, "static", "customers_clean"))
-    items_agg = _stored_once(items_agg, join_path(root, "static", "items_agg"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changes = store.update_facts(batch, batch_id, customers_clean, items_agg)
-        if with_daily_trend:
-            store.update_daily(changes, batch_id)
-        if with_scores:
-            store.update_scores(changes, batch_id)
-
-    _run(_order_events(orders, payments), upsert, checkpoint)
-    return store
+    def publish_scores(self) -> DataFrame:
+        """Write the scored persons anew: one late purchase can move the snapshot and thereby every score."""
+        version = _next(self.scored)
+        return self.scored.commit(score_customers(self.metrics.commit(rfm_metrics(self.facts()), version)), version)
 
+    def publish_daily_trend(self) -> DataFrame:
+        """Write revenue and orders of every purchase day anew."""
+        return self.daily.commit(daily_trend(self.facts()), _next(self.daily))
 
-def _stored_once(df: DataFrame, path: str) -> DataFrame:
-    """Write a static input once per job folder so micro-batches read it instead of recomputing it.
 
-    A restarted job finds the table already written and reads it back unchanged.
-    """
-    spark = df.sparkSession
-    if not path_exists(spark, join_path(path, "_SUCCESS")):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-# -- customer dimension ---------------------------------------------------------------------
+def _next(table: VersionedTable) -> int:
+    return max(table.versions(), default=-1) + 1
 
 
-def customer_dim_upsert(records: DataFrame, table_root: str, checkpoint: str) -> BucketedTable:
-    """Merge arriving customer record batches; per account the lowest ``ingest_seq`` wins.
+def live_refresh(raw: RawTables, root: str, checkpoint: str) -> LiveTables:
+    """Take in all rows that have arrived in the four raw streams since the last run.
 
-    The stored table keeps ``ingest_seq`` so that later batches can be compared with it; the
-    winner is a minimum, so batch order, repeats and replays do not change the result.
+    The streams run side by side and keep their progress apart in ``checkpoint``. Customer records need
+    ``ingest_seq``, since a stream has no order of rows.
     """
-    spark = records.sparkSession
-    table = BucketedTable(spark, join_path(table_root, "accounts"), "customer_id")
-    arrivals = VersionedTable(spark, join_path(table_root, "arrivals"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.select(
-            "customer_id", blank_to_null(_PERSON).alias(_PERSON), "customer_state", "ingest_seq"
-        ).where(F.col("customer_id").isNotNull())
-        arrived = arrivals.commit(pick_per_key(incoming, "customer_id", "ingest_seq", "min"), batch_id)
-        table.upsert(arrived, batch_id, lambda stored, rows: merge_versions(stored, rows, "customer_id", "ingest_seq", "min"))
-
-    _run(records, upsert, checkpoint)
-    return table
+    store = LiveTables(raw.orders.sparkSession, root)
+    queries = [
+        follow(raw.orders, store.orders, join_path(checkpoint, "orders"), delivered_orders),
+        follow(raw.payments, store.payments, join_path(checkpoint, "payments"), _paid),
+        follow(raw.lines, store.lines, join_path(checkpoint, "lines"), _priced),
+        follow(raw.customers, store.accounts, join_path(checkpoint, "accounts"), _recorded),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    return store
 
 
 def read_stream_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 16) -> DataFrame:

@@ -18,7 +18,6 @@ CASES = {
     "payment_totals": (q.payment_totals, sql.PAYMENT_TOTALS),
     "item_totals": (q.item_totals, sql.ITEM_TOTALS),
     "item_totals_without_freight": (q.item_totals_without_freight, sql.ITEM_TOTALS_NO_FREIGHT),
-    "order_status_upsert": (q.order_status_upsert, sql.ORDER_STATUS_UPSERT),
     "quarantine_bad_rows": (q.quarantine_bad_rows, sql.QUARANTINE_BAD_ROWS),
     "order_facts": (q.order_facts, sql.ORDER_FACTS),
     "rfm_segments": (q.rfm_segments, sql.RFM_SEGMENTS),

@@ -4,15 +4,17 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rfmlens.operators.cleaning import clean_customers
 from rfmlens.operators.facts import order_facts
 from rfmlens.operators.reports import daily_trend
-from rfmlens.operators.totals import item_totals, payment_totals
+from rfmlens.operators.scoring import rfm_segments
+from rfmlens.operators.totals import payment_totals
 from rfmlens.operators.upserts import merge_versions, pick_per_key
-from rfmlens.plans.storage import BucketedTable
-from rfmlens.sources import read_raw_parquet
+from rfmlens.plans.storage import ChangeTable, list_children
+from rfmlens.sources import RawTables, read_raw_parquet
 from rfmlens.streaming import incremental as inc
 from tests.conftest import data_root
 from tests.fixture import raw_tables
@@ -48,6 +50,10 @@ def _schema(df):
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
+def _arrive(folder, rows):
+    rows.coalesce(1).write.mode("append").parquet(folder)
+
+
 def test_customer_dimension_stream_any_order(spark):
     raw = read_raw_parquet(spark, f"{data_root()}/odd")
     root = _fresh("dim")
@@ -56,115 +62,102 @@ def test_customer_dimension_stream_any_order(spark):
     table = None
     for half in (parts[:2], parts[2:]):
         for p in half:
-            p.coalesce(1).write.mode("append").parquet(incoming)
+            _arrive(incoming, p)
         stream = inc.read_stream_folder(spark, incoming, _schema(raw.customers))
         table = inc.customer_dim_upsert(stream, os.path.join(root, "table"), os.path.join(root, "ckpt"))
     _same(table.read().drop("ingest_seq"), clean_customers(raw.customers))
 
 
-def test_late_payments_update_facts_in_place(spark):
-    raw = raw_tables(spark)
-    root = _fresh("facts")
-    orders_dir, payments_dir = os.path.join(root, "orders"), os.path.join(root, "payments")
-    # First the orders and half of the payments arrive, later the rest (late payments).
-    first_pay = raw.payments.where(F.col("order_id").isin("o1", "o2", "o3"))
-    late_pay = raw.payments.where(~F.col("order_id").isin("o1", "o2", "o3"))
-    store = None
-    for orders_part, pay_part in ((raw.orders, first_pay), (raw.orders.limit(0), late_pay)):
-        orders_part.coalesce(1).write.mode("append").parquet(orders_dir)
-        pay_part.coalesce(1).write.mode("append").parquet(payments_dir)
-        store = inc.run_incremental_facts(
-            inc.read_stream_folder(spark, orders_dir, _schema(raw.orders)),
-            inc.read_stream_folder(spark, payments_dir, _schema(raw.payments)),
-            clean_customers(raw.customers),
-            item_totals(raw.lines),
-            os.path.join(root, "tables"),
-            os.path.join(root, "ckpt"),
-            with_daily_trend=True,
-            with_scores=True,
-        )
-    _same(store.facts.read(), order_facts(raw))
-    assert store.scored.read().count() == 4
-    assert sum(r["Orders"] for r in store.daily.read().collect()) == 6
-
-
 def test_payment_totals_stream_restart(spark):
     raw = raw_tables(spark)
     root = _fresh("pay")
     incoming = os.path.join(root, "incoming")
     table = None
     for part in (raw.payments.where(F.col("order_id") < "o4"), raw.payments.where(F.col("order_id") >= "o4")):
-        part.coalesce(1).write.mode("append").parquet(incoming)
+        _arrive(incoming, part)
         stream = inc.read_stream_folder(spark, incoming, _schema(raw.payments))
         table = inc.payment_totals_stream(stream, os.path.join(root, "table"), os.path.join(root, "ckpt"))
     _same(table.read(), payment_totals(raw.payments))
 
 
-def test_payments_months_late_still_update_their_orders(spark):
+def _live_run(spark, root, raw, arrived):
+    """One run of the live refresh after more rows arrived; `arrived` picks them from each table."""
+    streams = []
+    for name, df in raw.as_dict().items():
+        incoming = os.path.join(root, name)
+        _arrive(incoming, arrived(name, df))
+        streams.append(inc.read_stream_folder(spark, incoming, _schema(df)))
+    customers, orders, payments, lines = streams
+    return inc.live_refresh(RawTables(customers, orders, payments, lines), os.path.join(root, "tables"), os.path.join(root, "ckpt"))
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_live_facts_and_scores_do_not_depend_on_arrival(spark, seed):
     raw = raw_tables(spark)
-    root = _fresh("late")
-    orders_dir, payments_dir = os.path.join(root, "orders"), os.path.join(root, "payments")
-    first_pay = raw.payments.where(F.col("order_id").isin("o1", "o2", "o3"))
-    late_pay = raw.payments.where(~F.col("order_id").isin("o1", "o2", "o3")).withColumn(
-        "ingested_at", F.col("ingested_at") + F.expr("INTERVAL 210 DAYS")
-    )
-    store = None
-    for orders_part, pay_part in ((raw.orders, first_pay), (raw.orders.limit(0), late_pay)):
-        orders_part.coalesce(1).write.mode("append").parquet(orders_dir)
-        pay_part.coalesce(1).write.mode("append").parquet(payments_dir)
-        store = inc.run_incremental_facts(
-            inc.read_stream_folder(spark, orders_dir, _schema(raw.orders)),
-            inc.read_stream_folder(spark, payments_dir, _schema(raw.payments)),
-            clean_customers(raw.customers),
-            item_totals(raw.lines),
-            os.path.join(root, "tables"),
-            os.path.join(root, "ckpt"),
-        )
-    _same(store.facts.read(), order_facts(raw))
-
-
-def _add(stored, rows):
-    rows = rows if stored is None else stored.unionByName(rows)
-    return rows.groupBy("k").agg(F.sum("n").alias("n"))
-
-
-def _files(root):
-    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
-
-
-def test_an_upsert_leaves_the_files_of_other_buckets_alone(spark):
-    root = _fresh("buckets")
-    table = BucketedTable(spark, root, "k", buckets=8)
-    table.upsert(spark.range(100).selectExpr("id k", "1L n"), 0, _add)
-    before = _files(root)
-    table.upsert(spark.range(1).selectExpr("id k", "5L n"), 1, _add)
-    assert before <= _files(root)
-    assert len(_files(root) - before) == 1
-    _same(table.read(), spark.range(100).selectExpr("id k", "if(id = 0, 6L, 1L) n"))
-
-
-def test_a_batch_that_failed_halfway_counts_once(spark):
-    root = _fresh("replay")
+    root = _fresh("live")
+    for run in range(3):
+        # Which run brings a row is drawn anew for each table, so accounts, payments and lines may follow their order.
+        store = _live_run(spark, root, raw, lambda name, df: df.where(F.pmod(F.xxhash64(*df.columns, F.lit(name), F.lit(seed)), F.lit(3)) == run))
+        if run == 1:
+            store.merge()
+    facts = order_facts(raw)
+    _same(store.facts(), facts)
+    _same(store.publish_scores(), rfm_segments(facts))
+    _same(store.publish_daily_trend(), daily_trend(facts))
+    store.merge()
+    _same(store.facts(), facts)
+
+
+def test_an_earlier_record_that_arrives_late_changes_the_person(spark):
     raw = raw_tables(spark)
-    customers, items = clean_customers(raw.customers), item_totals(raw.lines)
-    early = raw.payments.where(F.col("order_id") < "o4")
-    late = raw.payments.where(F.col("order_id") >= "o4")
-    store = inc.IncrementalFacts(spark, root)
-    changes = store.update_facts(inc._order_events(raw.orders, early), 0, customers, items)
-    store.update_daily(changes, 0)
-    # The second batch stops after its facts are written, and a new process runs it again.
-    store.update_facts(inc._order_events(raw.orders.limit(0), late), 1, customers, items)
-    store = inc.IncrementalFacts(spark, root)
-    changes = store.update_facts(inc._order_events(raw.orders.limit(0), late), 1, customers, items)
-    store.update_daily(changes, 1)
-    _same(store.facts.read(), order_facts(raw))
-    _same(store.daily.read(), daily_trend(order_facts(raw)))
-
-
-def test_superseded_versions_are_removed(spark):
-    root = _fresh("old")
-    table = BucketedTable(spark, root, "k", buckets=2)
-    for version in range(4):
-        table.upsert(spark.range(50).selectExpr("id k", "1L n"), version, _add)
-    assert table.versions() == [2, 3]
-    _same(table.read(), spark.range(50).selectExpr("id k", "4L n"))
+    root = _fresh("account")
+    is_first = F.col("ingest_seq") == 1
+    store = _live_run(spark, root, raw, lambda name, df: df.where(~is_first) if name == "customer_records" else df)
+    assert {r[0] for r in store.facts().where("customer_id = 'c1'").select("customer_unique_id").collect()} == {"u9"}
+    store = _live_run(spark, root, raw, lambda name, df: df.where(is_first) if name == "customer_records" else df.limit(0))
+    _same(store.facts(), order_facts(raw))
+
+
+def _counts(spark, root):
+    return ChangeTable(spark, root, "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+
+
+def _bytes(root):
+    return {os.path.join(d, f): os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
+
+
+def test_a_batch_writes_as_much_as_it_holds(spark):
+    root = _fresh("bytes")
+    table = _counts(spark, root)
+    table.append(spark.range(1_000_000).selectExpr("id k", "id * 7919 n"), 0)
+    before = _bytes(root)
+    table.append(spark.range(1).selectExpr("id k", "5L n"), 1)
+    after = _bytes(root)
+    assert before.items() <= after.items()
+    assert sum(after.values()) - sum(before.values()) < 2000 < sum(before.values()) / 1000
+    assert table.read().where("k = 0").first()["n"] == 5
+
+
+def test_a_batch_that_runs_again_counts_once(spark):
+    table = _counts(spark, _fresh("again"))
+    rows = spark.range(10).selectExpr("id k", "1L n")
+    assert table.read().isEmpty()
+    table.append(rows, 0)
+    table.append(rows, 1)
+    _counts(spark, table.root).append(rows, 1)
+    _same(table.read(), rows.selectExpr("k", "2L n"))
+
+
+def test_merging_keeps_the_rows_and_deletes_only_own_files(spark):
+    root = _fresh("merge")
+    rows = spark.range(10).selectExpr("id k", "1L n")
+    _counts(spark, root).append(rows, 0)
+    table = _counts(spark, root)
+    table.merge()
+    table.append(rows, 1)
+    table.append(rows, 2)
+    table.merge()
+    assert list_children(spark, root) == ["batch=0", "merged=2"]
+    table.append(rows, 3)
+    _same(table.read(), rows.selectExpr("k", "4L n"))
+    _same(_counts(spark, root).read(), rows.selectExpr("k", "4L n"))
