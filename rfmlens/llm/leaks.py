@@ -150,5 +150,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     leaked = materialize(find_leaks(docs, benchmark, **options).select(
         F.col("doc_id").alias("leaked_id"), F.col("text_key").alias("leaked_key")
     ).distinct())
-    same = (F.xxhash64(docs["text"]) == F.col("leaked_key")) & docs["doc_id"].eqNullSafe(F.col("leaked_id"))
+    same = (F.xxhash64(docs["text"]) == leaked["leaked_key"]) & docs["doc_id"].eqNullSafe(leaked["leaked_id"])
     return docs.join(small_side(leaked), same, "left_anti")

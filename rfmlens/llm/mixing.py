@@ -162,6 +162,7 @@ def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents of the mix, with the columns of `docs` and the number of `copies` of each.
 
     `plan` comes from `plan_mix` over the same documents. Rows that the plan leaves out are gone.
+    A column `copies` of `docs` is replaced.
     """
     keys = ["mix_doc_id", "mix_source", "mix_text_key"]
     total = plan.groupBy(*(F.col(k.removeprefix("mix_")).alias(k) for k in keys)).agg(

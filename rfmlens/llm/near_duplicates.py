@@ -229,7 +229,7 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     others = materialize(rows.where(~is_first | (F.col("n") > 1)).select(
         F.col("doc_id").alias("other_id"), F.col("text_key").alias("other_key"), is_first.alias("repeated")
     ))
-    same = (text_key(docs["text"]) == F.col("other_key")) & docs["doc_id"].eqNullSafe(F.col("other_id"))
+    same = (text_key(docs["text"]) == others["other_key"]) & docs["doc_id"].eqNullSafe(others["other_id"])
     kept = docs.join(small_side(others), same, "left_anti")
     repeated = docs.join(small_side(others.where("repeated")), same, "left_semi")
     return kept.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

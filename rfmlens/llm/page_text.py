@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from html import unescape
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,11 +36,34 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLUTTER = frozenset("nav footer aside form header head button select dialog menu".split())
 _TEXT = frozenset(("article", "main"))
-_CLUTTER_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|"""
-    r"disqus|footer|menu|nav\w*|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
-    re.IGNORECASE,
+#: Elements that a heading or a text passage never is, so that their id names their purpose.
+_CONTAINERS = frozenset("div section ul ol dl table".split())
+_CLUTTER_WORDS = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|popup|promo|"
+    r"related|share|sidebar|social|sponsor\w*|subscribe|widget)"
 )
+_PLACE_WORDS = r"(?:area|bar|block|bottom|box|buttons?|container|global|items?|left|links?|list|main|page|primary|right|secondary|section|site|top|wrapper|\d+)"
+_CLUTTER_CLASS = re.compile(
+    rf"""(?<![\w-])(?:class|role)\s*=\s*(?:"[^"]*?|'[^']*?|[^\s"'>]*?)(?<![a-z]){_CLUTTER_WORDS}(?![a-z])""", re.IGNORECASE
+)
+#: An id that says nothing but that the element is clutter, and where.
+_CLUTTER_ID = re.compile(
+    rf"""(?<![\w-])id\s*=\s*["']?(?:{_PLACE_WORDS}[-_]?)*{_CLUTTER_WORDS}(?:[-_]?(?:{_CLUTTER_WORDS}|{_PLACE_WORDS}))*(?=["'\s>]|\Z)""", re.IGNORECASE
+)
+#: Elements whose end tag may be left out: which starts end them, and the element that they cannot leave.
+_CELLS, _ROWS = frozenset(("td", "th")), frozenset(("thead", "tbody", "tfoot"))
+_ENDED_BY_START = {
+    "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu"))),
+    **dict.fromkeys(("dt", "dd"), (frozenset(("dt", "dd")), frozenset(("dl",)))),
+    **dict.fromkeys(_CELLS, (_CELLS, frozenset(("table",)))),
+    "tr": (_CELLS | {"tr"}, frozenset(("table",))),
+    **dict.fromkeys(_ROWS, (_CELLS | _ROWS | {"tr", "caption", "colgroup"}, frozenset(("table",)))),
+    **dict.fromkeys(
+        "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
+        "pre section table ul".split(),
+        (frozenset(("p",)), _CELLS | {"table", "button"}),
+    ),
+}
 _SPACE = re.compile(r"\s+")
 #: Pages that are aligned in one task.
 BLOCK_PAGES = 512
@@ -47,11 +71,33 @@ BLOCK_PAGES = 512
 _ALIKE = 0.8
 
 
+def _kind(name: str, attributes: str, in_article: bool) -> str:
+    """Whether an element is the page's text, clutter, or neither."""
+    if name in _TEXT:
+        return "text"
+    if (name in _CLUTTER and not (name == "header" and in_article)) or _CLUTTER_CLASS.search(attributes):
+        return "clutter"
+    return "clutter" if name in _CONTAINERS and _CLUTTER_ID.search(attributes) else ""
+
+
+def _ended_by(name: str, open_: list[tuple[str, str]]) -> int:
+    """How many open elements stay open when an element starts: those with omitted end tags may end."""
+    stay = len(open_)
+    ends, within = _ENDED_BY_START.get(name, (frozenset(), frozenset()))
+    for i in range(len(open_) - 1, -1, -1) if ends else ():
+        if open_[i][0] in within:
+            break
+        if open_[i][0] in ends:
+            stay = i
+    return stay
+
+
 def page_blocks(html: str) -> tuple[list[str], list[bool]]:
     """The text blocks of a page in order, and whether each stands in an article.
 
     Leaves out elements that are never main text. A list item, paragraph, heading or other block
-    element ends the block before it; text-level elements do not.
+    element ends the block before it; text-level elements do not. Elements without an end tag end
+    where HTML says, at a following sibling or with their parent.
     """
     blocks: list[str] = []
     in_article: list[bool] = []
@@ -71,38 +117,70 @@ def page_blocks(html: str) -> tuple[list[str], list[bool]]:
             piece.append(html[at : mark.start()])
         at = mark.end()
         name = (mark[3] or "").lower()
+        if not name:
+            continue
         if name == "br" and not clutter:
             piece.append(" ")
-        if not name or (name in _INLINE and not _CLUTTER_NAMES.search(mark[4])):
-            if not (mark[2] and any(name == x for x, _ in open_)):
-                continue
-        if not clutter:
-            end_block()
+        kind = ""
         if mark[2]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:
-                clutter -= sum(kind == "clutter" for _, kind in open_[depth:])
-                del open_[depth:]
-        elif name not in _VOID and not mark[4].endswith("/"):
-            kind = "text" if name in _TEXT else "clutter" if name in _CLUTTER or _CLUTTER_NAMES.search(mark[4]) else ""
-            if name == "header" and any(x == "text" for _, x in open_):
-                kind = ""  # the heading of an article
-            if kind:
-                open_.append((name, kind))
-                clutter += kind == "clutter"
-            elif any(x == name for x, _ in open_):
-                open_.append((name, ""))  # so that its end tag does not close an outer element
+            stay = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), len(open_))
+        else:
+            stay = _ended_by(name, open_)
+            kind = _kind(name, mark[4], any(x == "text" for _, x in open_[:stay]))
+        if not clutter and (name not in _INLINE or kind):
+            end_block()
+        clutter -= sum(x == "clutter" for _, x in open_[stay:])
+        del open_[stay:]
+        if not mark[2] and name not in _VOID and not mark[4].endswith("/"):
+            open_.append((name, kind))
+            clutter += kind == "clutter"
     if not clutter:
         piece.append(html[at:])
         end_block()
     return blocks, in_article
 
 
+def _common_lengths(left: Sequence[str], right: Sequence[str]) -> np.ndarray:
+    """Length of the longest common subsequence of `left` with each beginning of `right`.
+
+    One bit per line of `right` is cleared where the length grows; each line of `left` changes all bits at once.
+    """
+    places: dict[str, int] = {}
+    for j, line in enumerate(right):
+        places[line] = places.get(line, 0) | 1 << j
+    everything = (1 << len(right)) - 1
+    same = everything
+    for line in left:
+        hit = same & places.get(line, 0)
+        same = ((same + hit) | (same - hit)) & everything
+    bits = np.unpackbits(np.frombuffer(same.to_bytes(len(right) // 8 + 1, "little"), np.uint8), bitorder="little")[: len(right)]
+    return np.concatenate([[0], np.cumsum(1 - bits.astype(np.int64))])
+
+
 def common_lines(left: Sequence[str], right: Sequence[str]) -> set[int]:
-    """Places in `left` of a longest common subsequence with `right`."""
+    """Places in `left` of a longest common subsequence with `right`.
+
+    Equal beginnings and ends are set aside first. The rest takes time in proportion to its pairs of
+    equal lines. Where lines repeat so often that these are too many, `left` is cut in half and
+    each half aligned with its best part of `right`.
+    """
+    begin, end = 0, 0
+    shorter = min(len(left), len(right))
+    while begin < shorter and left[begin] == right[begin]:
+        begin += 1
+    while end < shorter - begin and left[-1 - end] == right[-1 - end]:
+        end += 1
+    found = {*range(begin), *range(len(left) - end, len(left))}
+    left, right = left[begin : len(left) - end], right[begin : len(right) - end]
     places: dict[str, list[int]] = {}
     for j in range(len(right) - 1, -1, -1):
         places.setdefault(right[j], []).append(j)
+    if len(left) > 1 and sum(len(places.get(line, ())) for line in left) > 16 * (len(left) + len(right)):
+        half = len(left) // 2
+        lengths = _common_lengths(left[:half], right) + _common_lengths(left[half:][::-1], right[::-1])[::-1]
+        cut = int(lengths.argmax())
+        found |= {begin + i for i in common_lines(left[:half], right[:cut])}
+        return found | {begin + half + i for i in common_lines(left[half:], right[cut:])}
     ends: list[int] = []
     last: list[tuple[int, tuple | None]] = []
     for i, line in enumerate(left):
@@ -114,9 +192,9 @@ def common_lines(left: Sequence[str], right: Sequence[str]) -> set[int]:
                 last.append(link)
             else:
                 ends[k], last[k] = j, link
-    found, link = set(), last[-1] if last else None
+    link = last[-1] if last else None
     while link is not None:
-        found.add(link[0])
+        found.add(begin + link[0])
         link = link[1]
     return found
 

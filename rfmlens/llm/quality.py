@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rfmlens.llm.storage import sample_rows
 from rfmlens.llm.words import SPACES, hash_words, mix, range_hashes, slices, text_bytes
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -124,14 +125,17 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_texts: in
                 rejected = int(rule(batch.column("text")).sum())
                 yield pa.RecordBatch.from_pylist([{"place": place, "rejected": rejected, "seconds": time.perf_counter() - began}])
 
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(sample_texts)
+    sample = sample_rows(docs.select("text"), sample_texts, "text").where("text is not null")
     measured = sample.mapInArrow(measure, "place long, rejected long, seconds double").groupBy("place")
     rate = {r.place: r.rate for r in measured.agg((F.sum("rejected") / F.sum("seconds")).alias("rate")).collect()}
     return [rules[place] for place in sorted(range(len(rules)), key=lambda p: -rate.get(p, 0.0))]
 
 
 def passes(text: Column, rules: Sequence[Rule]) -> Column:
-    """Whether a text passes all rules. Each rule sees only the texts that passed those before."""
+    """Whether a text passes all rules. Each rule sees only the texts that passed those before.
+
+    A null text is judged as an empty one, which has too few words.
+    """
 
     @F.arrow_udf("boolean")
     def judge(texts: pa.Array) -> pa.Array:

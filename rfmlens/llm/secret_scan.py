@@ -9,11 +9,12 @@ every other long string: it is a secret if the first model makes it likelier tha
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rfmlens.llm.storage import sample_rows
+
 #: Kinds of span in their order at the same start, with the pattern of each.
 PATTERNS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -24,6 +25,21 @@ PATTERNS = {
 _LEAST_VALUE = 6
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _GROUP = 256
+_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Common words of identifiers and paths.
+CODE_WORDS = (
+    "abstract access action address api application argument array authentication base body buffer build cache change check class "
+    "client close code collection command config connection content context count create data date debug default delete dictionary "
+    "directory document element encoding environment error event exception export extension factory field file format frame from "
+    "function generate get global group handler header image import index info input instance interface internal item iterator json "
+    "key library line link list load local logger manager mapping memory message method mode model module name network node null "
+    "number object offset operation option order output package parameter parser password path pattern policy process property "
+    "protocol provider proxy query queue read receive record register remove render request resource response result return root "
+    "runtime schema script security select serializer server service session set signal size socket source stack start state status "
+    "storage stream string style support system table target task template test text thread time token transform tree type unicode "
+    "unit update url user usr utility valid value variable version view virtual wait warning widget width window with worker write "
+    "xml"
+)
 
 
 def train_randomness(samples: DataFrame) -> list[float]:
@@ -45,18 +61,41 @@ def train_randomness(samples: DataFrame) -> list[float]:
     return ratios
 
 
+def _identifiers(number: Column) -> Column:
+    """An ordinary string of code, made from common words; the number decides which and in what form."""
+    words = F.array(*map(F.lit, CODE_WORDS.split()))
+
+    def word(place: Column) -> Column:
+        return F.get(words, F.pmod(F.xxhash64(number, place), F.lit(len(CODE_WORDS.split()))).cast("int"))
+
+    chosen = F.transform(F.sequence(F.lit(1), F.lit(5)), word)
+    capitals = F.transform(chosen, F.initcap)
+    numbered = F.transform(chosen, lambda x, i: F.when(i % 2 == 1, F.concat(x, F.pmod(F.xxhash64(number), F.lit(400)).cast("string"))).otherwise(x))
+    digest = F.sha2(number.cast("string"), 256)
+    uuid = F.concat_ws("-", *[F.substring(digest, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    forms = (
+        F.array_join(capitals, ""), F.concat(F.get(chosen, F.lit(0)), F.array_join(F.slice(capitals, 2, 4), "")), F.array_join(chosen, "_"),
+        F.upper(F.array_join(chosen, "_")), F.array_join(chosen, "-"), F.concat(F.lit("/"), F.array_join(chosen, "/")),
+        F.repeat(F.substring(F.lit("-_=+/"), F.pmod(F.xxhash64(number), F.lit(5)).cast("int") + 1, F.lit(1)), F.lit(24)), uuid,
+        F.concat(F.lit("/"), F.array_join(numbered, "/")), F.array_join(numbered, "_"),
+    )
+    return F.get(F.array(*forms), F.pmod(number, F.lit(len(forms))).cast("int"))
+
+
 def labelled_strings(docs: DataFrame, sample_texts: int = 200) -> DataFrame:
-    """Training samples: words of some texts as identifiers, digests in base 64 as random strings.
+    """Training samples: digests in base 64 as random strings, and ordinary strings of two kinds.
 
-    Takes the `sample_texts` texts with the lowest hash. Words with a digit are left out, since they
-    may be secrets themselves.
+    These are the words of the `sample_texts` texts with the lowest hash, without those that have a
+    digit and may be secrets themselves, and identifiers, paths, separators and UUIDs made from the
+    words of `CODE_WORDS`.
     """
-    texts = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(sample_texts)
+    texts = sample_rows(docs.select("text"), sample_texts, "text").where("text is not null")
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]+"), F.lit(0))).alias("string"))
     words = words.where(~F.col("string").rlike("[0-9]")).withColumn("is_random", F.lit(False))
+    numbers = docs.sparkSession.range(6000)
+    code = numbers.select(_identifiers(F.col("id")).alias("string"), F.lit(False).alias("is_random"))
     digest = F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256)))
-    random = docs.sparkSession.range(6000).select(digest.alias("string"), F.lit(True).alias("is_random"))
-    return words.unionByName(random)
+    return words.unionByName(code).unionByName(numbers.select(digest.alias("string"), F.lit(True).alias("is_random")))
 
 
 def _randomness(string: Column, ratios: list[float]) -> Column:
@@ -97,34 +136,51 @@ def count_spans(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
 
 
+def _blank(text: str, pattern: str, least: int = 0) -> Column:
+    """The text with spaces in place of every match that is long enough; all others keep their places."""
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    value = (lambda hit: F.regexp_extract(hit, pattern, 2)) if least else (lambda hit: hit)
+    blanked = F.transform(hits, lambda hit: F.when(F.length(value(hit)) >= least, F.repeat(F.lit(" "), F.length(hit))).otherwise(hit))
+    return _between(F.split(text, pattern, -1), blanked)
+
+
+def _between(gaps: Column, hits: Column) -> Column:
+    """Join the pieces of a text with one string between each two of them."""
+    return F.concat(F.array_join(F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits, lambda gap, hit: F.concat(gap, hit)), ""), F.element_at(gaps, -1))
+
+
 def find_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """Add the array `secret_spans` of (start, rank, end, kind) to every row, in order of start.
 
     Reads the whole `text`; a null has no spans. Spans of one kind never overlap. A random-looking
-    string is only reported where no pattern found anything. `ratios` comes from `train_randomness`.
+    string is only looked for where no pattern found anything. `ratios` comes from `train_randomness`.
+    A column `secret_spans` is replaced, all others stay.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs
-    for kind, pattern in PATTERNS.items():
-        found = found.withColumn(f"secret_{kind}", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+    found = docs.select(F.struct(*_columns(docs)).alias("row"), text.alias("text"), text.alias("left"), F.array().cast(_SPANS).alias("spans"))
     for rank, (kind, pattern) in enumerate(PATTERNS.items()):
-        hits = f"secret_{kind}"
+        source = "left" if kind == "random" else "text"
+        found = found.withColumn("hits", F.regexp_extract_all(source, F.lit(pattern), F.lit(0)))
         # The text between the hits tells where each hit begins.
-        gaps = F.when(F.size(hits) > 0, F.transform(F.split(text, pattern, -1), F.length)).otherwise(F.array().cast("array<int>"))
-        found = found.withColumn("secret_gaps", gaps)
-        found = found.withColumn("secret_steps", F.zip_with(F.slice("secret_gaps", 1, F.size(hits)), hits, lambda gap, hit: gap + F.length(hit)))
-        found = found.withColumn("secret_before", F.when(F.size(hits) > 0, _sums_before("secret_steps")).otherwise(F.array().cast("array<int>")))
-        rows = F.arrays_zip(F.col(hits).alias("hit"), F.col("secret_before").alias("before"), F.slice("secret_gaps", 1, F.size(hits)).alias("gap"))
+        gaps = F.when(F.size("hits") > 0, F.transform(F.split(source, pattern, -1), F.length)).otherwise(F.array().cast("array<int>"))
+        found = found.withColumn("gaps", gaps)
+        found = found.withColumn("steps", F.zip_with(F.slice("gaps", 1, F.size("hits")), "hits", lambda gap, hit: gap + F.length(hit)))
+        found = found.withColumn("before", F.when(F.size("hits") > 0, _sums_before("steps")).otherwise(F.array().cast("array<int>")))
+        rows = F.arrays_zip(F.col("hits").alias("hit"), F.col("before").alias("before"), F.slice("gaps", 1, F.size("hits")).alias("gap"))
         if kind == "assign":
             rows = F.filter(rows, lambda r: F.length(F.regexp_extract(r["hit"], pattern, 2)) >= _LEAST_VALUE)
         if kind == "random":
             rows = F.filter(rows, lambda r: _randomness(r["hit"], ratios) > 0)
-        found = found.withColumn(hits, _as_spans(rows, rank, kind))
-    known = reduce(F.concat, (F.col(f"secret_{kind}") for kind in list(PATTERNS)[:-1]))
-    found = found.withColumn("secret_spans", known)
-    apart = F.filter("secret_random", lambda r: ~F.exists("secret_spans", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    found = found.withColumn("secret_spans", F.array_sort(F.concat("secret_spans", apart)))
-    return found.select(*docs.columns, "secret_spans")
+        else:
+            blank = _blank("left", pattern, _LEAST_VALUE if kind == "assign" else 0)
+            found = found.withColumn("left", F.when(F.size("hits") > 0, blank).otherwise(F.col("left")))
+        found = found.withColumn("spans", F.concat("spans", _as_spans(rows, rank, kind)))
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "secret_spans"]
+    return found.select(*kept, F.array_sort("spans").alias("secret_spans"))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns]
 
 
 def describe_spans(spans: Column) -> Column:
@@ -135,26 +191,21 @@ def describe_spans(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame, ratios: list[float], mark: str = "[secret]") -> DataFrame:
     """Replace every secret in `text` by a mark, and bring `n_chars` up to date where it changed.
 
-    Overlapping spans share one mark. All rows and columns stay.
+    What the patterns find is replaced first. The other long strings are then judged one by one.
+    All rows and columns stay; a null text stays null.
     """
-    found = find_secrets(docs, ratios)
-
-    def cut(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        piece = F.concat(F.substring("text", state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(
-            F.when(fresh, F.concat(state["pieces"], F.array(piece))).otherwise(state["pieces"]).alias("pieces"),
-            F.greatest(state["at"], span["end"]).alias("at"),
-        )
-
-    start = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("at"))
-
-    def rest(state: Column) -> Column:
-        return F.concat(F.array_join(state["pieces"], ""), F.substring("text", state["at"] + 1, F.length("text")))
-
-    text = F.when(F.size("secret_spans") > 0, F.aggregate("secret_spans", start, cut, rest)).otherwise(F.col("text"))
-    redacted = found.withColumn("text", text)
+    quoted = mark.replace("\\", "\\\\").replace("$", "\\$")
+    text = F.col("text")
+    for kind, pattern in PATTERNS.items():
+        if kind != "random":
+            text = F.regexp_replace(text, pattern.replace("=-]+)", f"=-]{{{_LEAST_VALUE},}})"), quoted)
+    found = docs.select(F.struct(*_columns(docs)).alias("row"), text.alias("text"))
+    found = found.withColumn("hits", F.regexp_extract_all("text", F.lit(PATTERNS["random"]), F.lit(0)))
+    judged = F.transform("hits", lambda hit: F.when(_randomness(hit, ratios) > 0, F.lit(mark)).otherwise(hit))
+    joined = _between(F.split("text", PATTERNS["random"], -1), judged)
+    found = found.withColumn("text", F.when(F.size("hits") > 0, joined).otherwise(F.col("text")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = F.when(F.size("secret_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-        redacted = redacted.withColumn("n_chars", changed.otherwise(F.col("n_chars")))
-    return redacted.select(docs.columns)
+        changed = F.col("text") != F.col("row.text")
+        new["n_chars"] = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

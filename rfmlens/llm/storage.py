@@ -40,6 +40,20 @@ def small_side(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def sample_rows(rows: DataFrame, n: int, *columns: str) -> DataFrame:
+    """At most `n` rows, those with the lowest hash of some columns. Reruns give the same rows.
+
+    Of a larger table only about twice as many rows are sorted, chosen by a bound on the hash, so what
+    reaches the last task does not grow with the input. Fewer than `n` are left only if about half
+    of the rows or more are equal in these columns.
+    """
+    by_hash = F.xxhash64(*columns)
+    share = (2 * n + 100) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(by_hash < int((share - 0.5) * 2**64))
+    return rows.orderBy(by_hash).limit(n)
+
+
 class WrittenTables:
     """Writes one Parquet table after the other to the shared folder and keeps only the last."""
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rfmlens.llm.storage import sample_rows
 from rfmlens.llm.words import hash_words, prefix_hashes, slices
 
 #: Bytes of a word's beginning that make a feature, besides the whole word.
@@ -123,8 +124,7 @@ def train(
         return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), -np.inf)
     toxic = known.where("toxic = 1").select("doc_id", F.lit(1).alias("is_toxic"), F.lit(0).alias("is_unlabelled")).distinct()
     drawn = docs.where("doc_id is not null").select("doc_id", F.lit(0).alias("is_toxic"), F.lit(1).alias("is_unlabelled"))
-    by_hash = F.xxhash64("doc_id")
-    chosen = toxic.orderBy(by_hash).limit(most_examples).unionByName(drawn.orderBy(by_hash).limit(most_examples))
+    chosen = sample_rows(toxic, most_examples, "doc_id").unionByName(sample_rows(drawn, most_examples, "doc_id"))
     chosen = chosen.groupBy(F.col("doc_id").alias("chosen_id")).agg(F.max("is_toxic").alias("is_toxic"), F.max("is_unlabelled").alias("is_unlabelled"))
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id"))
     examples = examples.select("text", "is_toxic", "is_unlabelled")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rfmlens.llm.storage import materialize
+from rfmlens.llm.storage import materialize, small_side
 
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 _ROUNDS_PER_WRITE = 5
@@ -92,7 +92,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, damping: float = 0.85, thresh
     ranks = propagate(edges, seeds, damping)
     known = materialize(read.select("host").distinct().join(fitting, "host", "left").join(ranks, "host", "left"))
     blocked = F.col("distrust") - F.col("trust") > threshold * (1 - damping)
-    return judged(read.join(known, "host", "left")).select(
+    return judged(read.join(small_side(known), "host", "left")).select(
         "page_id", "host", "path", F.col("by_rule.rule").alias("rule"),
         F.coalesce("by_rule.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"), "trust", "distrust",
     )
