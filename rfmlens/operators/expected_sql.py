@@ -550,3 +550,47 @@ SELECT month, customer_state, Segment, grouping(month) = 0 AS by_month, grouping
 FROM placed GROUP BY CUBE (month, customer_state, Segment)"""
 #: The facts of exports without a status, a freight or a sequence column.
 REFRESH_FROM_PLAIN_EXPORTS = ORDER_FACTS.replace("WHERE order_status = 'delivered'", "").replace(_amount("freight_value"), "0")
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH {FACTS_CTES},
+held AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IN (SELECT order_id FROM order_facts)),
+sizes AS (SELECT product_id, count(*) AS orders FROM held GROUP BY product_id)
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together, count(*) / any_value(s.orders) AS share,
+       count(*) / any_value(s.orders) / (any_value(o.orders) / (SELECT count(DISTINCT order_id) FROM held)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+JOIN sizes s ON s.product_id = a.product_id JOIN sizes o ON o.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""
+LINKED_PERSONS = f"""
+WITH RECURSIVE recorded AS (
+    SELECT DISTINCT customer_id, NULLIF(trim(customer_unique_id, {_WS}), '') AS person FROM customer_records
+    WHERE NULLIF(trim(customer_unique_id, {_WS}), '') IS NOT NULL
+),
+links AS (SELECT a.person, b.person AS other, a.customer_id FROM recorded a JOIN recorded b ON a.customer_id = b.customer_id AND a.person <> b.person),
+reached AS (SELECT person, person AS other FROM links UNION SELECT r.person, l.other FROM reached r JOIN links l ON l.person = r.other)
+SELECT r.person AS customer_unique_id, min(r.other) AS group_id, count(*) AS group_persons,
+       (SELECT count(DISTINCT customer_id) FROM links l WHERE l.person = r.person) AS shared_accounts
+FROM reached r GROUP BY r.person"""
+REVENUE_RESTATEMENTS = f"""
+WITH arrivals AS (
+    SELECT DISTINCT CAST(ingested_at AS DATE) AS arrival_date FROM purchase_orders UNION SELECT CAST(ingested_at AS DATE) FROM order_payments
+),
+paid AS (SELECT order_id, CAST(ingested_at AS DATE) AS day, COALESCE({_amount("payment_value")}, 0) AS amount FROM order_payments),
+bought AS (
+    SELECT order_id, CAST(ingested_at AS DATE) AS day, CAST({_ts("order_purchase_timestamp")} AS DATE) AS order_date
+    FROM purchase_orders WHERE order_status = 'delivered' AND {_ts("order_purchase_timestamp")} IS NOT NULL
+),
+known AS (
+    SELECT a.arrival_date, b.order_date, b.order_id, any_value(n) AS n, sum(amount) * any_value(n) AS revenue
+    FROM arrivals a
+    JOIN (SELECT a2.arrival_date, order_id, order_date, count(*) AS n FROM bought JOIN arrivals a2 ON day <= a2.arrival_date GROUP BY ALL) b
+        ON a.arrival_date = b.arrival_date
+    JOIN paid p ON p.order_id = b.order_id AND p.day <= a.arrival_date
+    GROUP BY ALL
+),
+trend AS (SELECT arrival_date, order_date, sum(revenue) AS revenue, sum(n) AS orders FROM known GROUP BY ALL),
+steps AS (
+    SELECT arrival_date, order_date, revenue - COALESCE(lag(revenue) OVER w, 0) AS Revenue_change, orders - COALESCE(lag(orders) OVER w, 0) AS Orders_change
+    FROM trend WINDOW w AS (PARTITION BY order_date ORDER BY arrival_date)
+)
+SELECT arrival_date, order_date, CAST(Revenue_change AS DECIMAL(38,2)) AS Revenue_change, Orders_change
+FROM steps WHERE Revenue_change <> 0 OR Orders_change <> 0"""

@@ -29,7 +29,7 @@ def delivery_performance(orders: DataFrame, customers_clean: DataFrame) -> DataF
     ).where("seconds is not null and late is not null")
     states = timed.join(customers_clean.select("customer_id", "customer_state"), "customer_id", "left").groupBy("customer_state")
     return states.agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if("late").alias("late_orders"), F.sum("seconds").cast("double").alias("seconds")
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("late")).alias("late_orders"), F.sum("seconds").cast("double").alias("seconds")
     ).select(
         "customer_state", "orders", "late_orders", (F.col("late_orders") / F.col("orders")).alias("late_share"),
         (F.col("seconds") / F.col("orders") / _DAY).alias("mean_days"),
@@ -56,6 +56,46 @@ def seller_concentration(lines: DataFrame, delivered: DataFrame, payments: DataF
     )
 
 
+def products_bought_together(lines: DataFrame, delivered: DataFrame, payments: DataFrame) -> DataFrame:
+    """For every two products that a delivered and paid order holds: how many do, and how unusual that is.
+
+    ``share`` is the part of the product's orders that also hold the other one, and ``lift`` compares it
+    with the other one's part of all orders. An order counts once per product, however many lines it has.
+    """
+    fact_orders = delivered.select("order_id").join(payments.select("order_id"), "order_id", "left_semi").distinct()
+    held = lines.where("product_id is not null").join(fact_orders, "order_id", "left_semi").select("order_id", "product_id").distinct()
+    others = held.withColumnRenamed("product_id", "other_product_id")
+    pairs = held.join(others, "order_id").where("product_id != other_product_id").groupBy("product_id", "other_product_id").agg(
+        F.count(F.lit(1)).alias("orders_together")
+    )
+    sizes = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    other_sizes = sizes.select(F.col("product_id").alias("other_product_id"), F.col("orders").alias("other_orders"))
+    everything = held.agg(F.count_distinct("order_id").alias("all_orders"))
+    share = F.col("orders_together") / F.col("orders")
+    return pairs.join(sizes, "product_id").join(other_sizes, "other_product_id").crossJoin(F.broadcast(everything)).select(
+        "product_id", "other_product_id", "orders_together", share.alias("share"), (share / (F.col("other_orders") / F.col("all_orders"))).alias("lift")
+    )
+
+
+def revenue_restatements(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """How the rows that arrived on each day changed the daily trend of earlier purchases.
+
+    ``orders`` are delivered rows with ``arrival_date``, ``payments`` amounts with theirs. A payment counts
+    for an order row from the day when both are there, and the row itself from the day when it and the
+    order's first payment are. Both follow from one join by order, whatever the order of arrival. Payments
+    of an order that arrive on one day are summed first.
+    """
+    rows = orders.where(F.col(schemas.PURCHASE_TS).isNotNull()).select(
+        "order_id", F.to_date(schemas.PURCHASE_TS).alias("order_date"), F.col("arrival_date").alias("row_date")
+    )
+    paid = payments.groupBy("order_id", F.col("arrival_date").alias("paid_date")).agg(F.sum("payment_value").alias("paid"))
+    first = F.min("paid_date").over(Window.partitionBy("order_id")) == F.col("paid_date")
+    changes = rows.join(paid.withColumn("is_first", first), "order_id").groupBy(F.greatest("row_date", "paid_date").alias("arrival_date"), "order_date")
+    return changes.agg(
+        F.sum("paid").cast(schemas.TOTAL_MONEY).alias("Revenue_change"), F.count_if(F.col("is_first")).alias("Orders_change")
+    ).where("Revenue_change != 0 or Orders_change != 0")
+
+
 def late_arrivals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Order and payment rows per whole days between purchase and arrival, rounded down.
 

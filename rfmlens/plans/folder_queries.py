@@ -18,8 +18,8 @@ from rfmlens.operators import cleaning, cohorts, history, loyalty, operations, p
 from rfmlens.operators.cleaning import clean_customers as _clean_customers
 from rfmlens.operators.totals import item_totals as _item_totals
 from rfmlens.operators.totals import payment_totals as _payment_totals
-from rfmlens.plans import refresh
-from rfmlens.plans.storage import join_path, new_run_folder
+from rfmlens.plans import linking, refresh
+from rfmlens.plans.storage import join_path, new_run_folder, write_parquet
 from rfmlens.plans.workbench import Workbench
 from rfmlens.sources.csv_io import export_and_read_back
 from rfmlens.sources.tables import input_schema_report, read_raw_parquet
@@ -299,6 +299,28 @@ def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return operations.seller_concentration(wb.raw.lines, wb.delivered, wb.raw.payments)
 
 
+def behaviour_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from rfmlens.operators import behaviour
+
+    return behaviour.behaviour_groups(_wb(spark, folder).rfm)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    wb = _wb(spark, folder)
+    return operations.products_bought_together(wb.raw.lines, wb.delivered, wb.raw.payments)
+
+
+def linked_persons(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_run_folder(spark, prefix="linked")
+
+    def store(df: DataFrame) -> DataFrame:
+        path = new_run_folder(spark, work, prefix="round")
+        write_parquet(df, path)
+        return spark.read.parquet(path)
+
+    return linking.linked_persons(read_raw_parquet(spark, folder).customers, store)
+
+
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw_parquet(spark, folder)
     return operations.late_arrivals(raw.orders, raw.payments)

@@ -9,16 +9,18 @@ A stream keeps no state but its offsets, and a batch that runs again replaces wh
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rfmlens import schemas
-from rfmlens.functions import amount_or_zero, blank_to_null
-from rfmlens.operators.cleaning import delivered_orders
+from rfmlens.functions import amount_or_zero, blank_to_null, parse_wallclock
+from rfmlens.operators.cleaning import DELIVERED, delivered_orders
 from rfmlens.operators.facts import assemble_order_facts
+from rfmlens.operators.operations import revenue_restatements
 from rfmlens.operators.reports import daily_trend
 from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.upserts import pick_per_key
@@ -32,8 +34,8 @@ def _sum_per_order(*columns: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.groupBy("order_id").agg(*[F.sum(c).cast(schemas.MONEY).alias(c) for c in columns])
 
 
-def _paid(payments: DataFrame) -> DataFrame:
-    return payments.where("order_id is not null").select("order_id", amount_or_zero("payment_value").alias("payment_value"))
+def _paid(payments: DataFrame, *more: Column) -> DataFrame:
+    return payments.where("order_id is not null").select("order_id", amount_or_zero("payment_value").alias("payment_value"), *more)
 
 
 def _priced(lines: DataFrame) -> DataFrame:
@@ -128,6 +130,41 @@ class LiveTables:
         return self.daily.commit(daily_trend(self.facts()), _next(self.daily))
 
 
+class RevenueHistory:
+    """How each day of arrivals changed the daily trend, over streams of orders and payments."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.orders = ChangeTable(spark, join_path(root, "orders"), f"order_id string, {schemas.PURCHASE_TS} timestamp_ntz, arrival_date date", lambda rows: rows)
+        self.payments = ChangeTable(spark, join_path(root, "payments"), f"order_id string, payment_value {schemas.MONEY}, arrival_date date", lambda rows: rows)
+        changes = f"arrival_date date, order_date date, Revenue_change {schemas.TOTAL_MONEY}, Orders_change bigint"
+        self.closed = ChangeTable(spark, join_path(root, "restatements"), changes, lambda rows: rows)
+
+    def close_days(self, until: _dt.date) -> None:
+        """Append the changes of all arrival days before ``until``, except those already stored.
+
+        Call it when these days are complete. What is stored of earlier days is never touched.
+        """
+        last = self.closed.read().agg(F.max("arrival_date")).first()[0]
+        days = revenue_restatements(self.orders.read(), self.payments.read()).where(F.col("arrival_date") < until)
+        self.closed.append(days if last is None else days.where(F.col("arrival_date") > last), until.toordinal())
+
+
+def revenue_history(orders: DataFrame, payments: DataFrame, root: str, checkpoint: str) -> RevenueHistory:
+    """Take in all order and payment rows that have arrived, with their day of arrival."""
+    history = RevenueHistory(orders.sparkSession, root)
+    arrived = F.to_date("ingested_at").alias("arrival_date")
+    queries = [
+        follow(orders, history.orders, join_path(checkpoint, "orders"), lambda rows: rows.where(F.col("order_status") == DELIVERED).select(
+            "order_id", parse_wallclock(schemas.PURCHASE_TS).alias(schemas.PURCHASE_TS), arrived
+        )),
+        follow(payments, history.payments, join_path(checkpoint, "payments"), lambda rows: _paid(rows, arrived)),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    return history
+
+
 def _next(table: VersionedTable) -> int:
     return max(table.versions(), default=-1) + 1
 

@@ -72,6 +72,8 @@ CASES = {
     "seller_concentration": (q.seller_concentration, sql.SELLER_CONCENTRATION),
     "late_arrival_profile": (q.late_arrival_profile, sql.LATE_ARRIVAL_PROFILE),
     "revenue_reconciliation": (q.revenue_reconciliation, sql.REVENUE_RECONCILIATION),
+    "products_bought_together": (q.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
+    "linked_persons": (q.linked_persons, sql.LINKED_PERSONS),
     "report_cube": (q.report_cube, sql.REPORT_CUBE),
 }
 
