@@ -77,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, damping: float = 0.85, thresh
     host, path = url_parts(F.col("url"))
     links = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)), _lower))
     read = materialize(pages.select("page_id", host.alias("host"), path.alias("path"), links.alias("links")))
-    fitting = host_rules(read.select("host").distinct(), rules)
+    fitting = small_side(materialize(host_rules(read.select("host").distinct(), rules)))
 
     def judged(table: DataFrame) -> DataFrame:
         fits = F.filter("host_rules", lambda rule: F.startswith(F.col("path"), rule["path"]))
