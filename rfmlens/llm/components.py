@@ -1,32 +1,16 @@
-"""Connected components of a membership table, in a few rounds that shrink it."""
+"""Connected components of a membership table, with its rounds written to the checkpoint folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rfmlens.llm.storage import materialize
+from rfmlens.plans import linking
 
 
 def components(members: DataFrame) -> DataFrame:
     """Give every node the same `root` as all nodes that it reaches through shared hubs.
 
-    `members` has one row per (node, hub), both long. A hub stands for a set of nodes that belong
-    together, so a set of any size costs one row per member and never all its pairs. Each round
-    merges every label into the lowest label that it shares a hub with, and drops hubs whose
-    members agree. Labels are hashes, so their order is random and the number of rounds grows
-    with the logarithm of the longest chain. Returns one row (node, root) per node.
+    `members` has one row per (node, hub), both hashes. Returns one row (node, root) per node.
     """
-    roots = members.select("node", F.col("node").alias("root")).distinct()
-    live = members.select(F.col("node").alias("label"), "hub").distinct()
-    while True:
-        lowest = live.groupBy("hub").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        live = materialize(live.join(lowest.where("low < high").drop("high"), "hub"))
-        if live.isEmpty():
-            return roots
-        parents = materialize(live.groupBy("label").agg(F.min("low").alias("parent")))
-        live = live.join(parents, "label").select(F.col("parent").alias("label"), "hub").distinct()
-        moved = parents.select(F.col("label").alias("root"), "parent")
-        roots = materialize(
-            roots.join(moved, "root", "left").select("node", F.coalesce("parent", "root").alias("root"))
-        )
+    return linking.components(members, materialize)
