@@ -25,14 +25,15 @@ _VALUE = "decimal(28,0)"
 _EXACT_DIGITS = 5
 
 
-def _long_values(df: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Unpivot ``metrics`` into ``(metric, v)`` rows, dropping nulls."""
+def _long_values(df: DataFrame, metrics: Sequence[str], *more: Column) -> DataFrame:
+    """Unpivot ``metrics`` into ``(metric, v)`` rows, dropping nulls. More columns go along."""
     stacked = df.select(
+        *more,
         F.explode(
             F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast(_VALUE).alias("v")) for m in metrics])
         ).alias("_mv")
     )
-    return stacked.select("_mv.metric", "_mv.v").where(F.col("v").isNotNull())
+    return stacked.select("_mv.metric", "_mv.v", *stacked.columns[:-1]).where(F.col("v").isNotNull())
 
 
 def bucket_of(v: Column) -> Column:
@@ -48,18 +49,21 @@ def bucket_of(v: Column) -> Column:
     return F.when(v >= 0, block).otherwise(-block - 1)
 
 
-def exact_quantiles(df: DataFrame, metrics: Sequence[str], probabilities: Sequence[float] = QUARTILES) -> DataFrame:
-    """Exact linear-interpolation percentiles of integer columns, whole decimals included.
+def count_values(df: DataFrame, metrics: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """Rows per value of each metric, with the value's bucket: ``(metric, v, cnt, c)``.
 
-    Returns ``(metric, p, value)``: for ``n`` non-null values sorted ascending and
-    ``h = (n - 1) p``, ``value = v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
-    ``value`` is a decimal with six places, exact for quartiles of any size. Metrics without
-    values get no rows.
+    A ``weight`` per row adds up instead of the rows themselves.
+    """
+    weight = F.lit(1) if weight is None else weight
+    counts = _long_values(df, metrics, weight.alias("_weight")).groupBy("metric", "v").agg(F.sum("_weight").alias("cnt"))
+    return counts.withColumn("c", bucket_of(F.col("v")))
+
+
+def buckets_at_quantiles(coarse: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
+    """The buckets that hold the wanted ranks, from the ``bc`` rows of each ``(metric, c)``.
+
+    Returns ``(metric, c, start, n, ranks)``, at most two rows for each metric and probability.
     """
-    probs = [float(p) for p in probabilities]
-    counts = _long_values(df, metrics).groupBy("metric", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.withColumn("c", bucket_of(F.col("v")))
-    coarse = counts.groupBy("metric", "c").agg(F.sum("cnt").alias("bc"))
     per_metric = Window.partitionBy("metric")
     running = per_metric.orderBy("c").rowsBetween(Window.unboundedPreceding, 0)
     coarse = (
@@ -68,36 +72,58 @@ def exact_quantiles(df: DataFrame, metrics: Sequence[str], probabilities: Sequen
         .withColumn("start", F.col("end") - F.col("bc"))
     )
     wanted = F.array(
-        *[F.floor((F.col("n") - 1) * F.lit(p)).cast("bigint") for p in probs],
-        *[F.ceil((F.col("n") - 1) * F.lit(p)).cast("bigint") for p in probs],
+        *[F.floor((F.col("n") - 1) * F.lit(p)).cast("bigint") for p in probabilities],
+        *[F.ceil((F.col("n") - 1) * F.lit(p)).cast("bigint") for p in probabilities],
     )
-    hit = (
+    return (
         coarse.select("metric", "c", "start", "end", "n", F.explode(F.array_distinct(wanted)).alias("rank"))
         .where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("end")))
         .groupBy("metric", "c", "start", "n")
         .agg(F.collect_list("rank").alias("ranks"))
     )
+
+
+def values_at_ranks(counts: DataFrame, hit: DataFrame) -> DataFrame:
+    """Rank the values inside the chosen buckets: ``(metric, n, at)``, with a map from rank to value."""
     inside = counts.join(F.broadcast(hit), ["metric", "c"])
     by_value = Window.partitionBy("metric", "c").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("v_end", F.col("start") + F.sum("cnt").over(by_value)).withColumn(
         "v_start", F.col("v_end") - F.col("cnt")
     )
-    located = (
+    return (
         inside.select("metric", "n", "v", "v_start", "v_end", F.explode("ranks").alias("rank"))
         .where((F.col("rank") >= F.col("v_start")) & (F.col("rank") < F.col("v_end")))
         .groupBy("metric", "n")
         .agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
     )
+
+
+def interpolate(located: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
+    """``(metric, p, value)`` from the values at the neighbouring ranks of each probability."""
     h = (F.col("n") - 1) * F.col("p")
     lo = F.floor(h).cast("bigint")
     hi = F.ceil(h).cast("bigint")
     v_lo, v_hi = F.element_at("at", lo), F.element_at("at", hi)
     between = (h - lo).cast("decimal(7,6)")
-    return located.select("metric", "n", "at", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p")).select(
+    return located.select("metric", "n", "at", F.explode(F.array(*[F.lit(p) for p in probabilities])).alias("p")).select(
         "metric", "p", (v_lo + between * (v_hi - v_lo)).cast("decimal(38,6)").alias("value")
     )
 
 
+def exact_quantiles(df: DataFrame, metrics: Sequence[str], probabilities: Sequence[float] = QUARTILES) -> DataFrame:
+    """Exact linear-interpolation percentiles of integer columns, whole decimals included.
+
+    Returns ``(metric, p, value)``: for ``n`` non-null values sorted ascending and
+    ``h = (n - 1) p``, ``value = v[floor h] + (h - floor h) (v[ceil h] - v[floor h])``.
+    ``value`` is a decimal with six places, exact for quartiles of any size. Metrics without
+    values get no rows.
+    """
+    probs = [float(p) for p in probabilities]
+    counts = count_values(df, metrics)
+    hit = buckets_at_quantiles(counts.groupBy("metric", "c").agg(F.sum("cnt").alias("bc")), probs)
+    return interpolate(values_at_ranks(counts, hit), probs)
+
+
 def approx_quantiles(
     df: DataFrame,
     metrics: Sequence[str],

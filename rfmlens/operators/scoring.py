@@ -59,12 +59,16 @@ def quartile_table(metrics: DataFrame, exact: bool = True, accuracy: int = 10_00
     Metrics without values still get a row, with null quartiles.
     """
     values = _metric_values(metrics)
-    long = exact_quantiles(values, METRICS) if exact else approx_quantiles(values, METRICS, accuracy=accuracy)
+    return quartile_rows(exact_quantiles(values, METRICS) if exact else approx_quantiles(values, METRICS, accuracy=accuracy))
+
+
+def quartile_rows(long: DataFrame) -> DataFrame:
+    """Quartiles ``(metric, p, value)``, with money in cents, as the rows of :func:`quartile_table`."""
     wide = long.groupBy("metric").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
           for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
     )
-    names = metrics.sparkSession.createDataFrame([(m, i) for i, m in enumerate(METRICS)], "metric string, _pos int")
+    names = long.sparkSession.createDataFrame([(m, i) for i, m in enumerate(METRICS)], "metric string, _pos int")
     scale = F.when(F.col("metric") == "Monetary", F.lit(100.0)).otherwise(F.lit(1.0))
     return (
         names.join(wide, "metric", "left")

@@ -160,14 +160,27 @@ class ChangeTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         self._write(rows, f"batch={batch}")
 
-    def read(self) -> DataFrame:
-        """All rows so far, combined."""
+    def last_batch(self) -> int:
+        """The number of the newest batch; -1 before the first."""
+        return max([-1, *self._committed("merged"), *self._committed("batch")])
+
+    def rows(self, after: int = -1, until: int | None = None) -> DataFrame:
+        """The appended rows, not combined, of the batches after one and up to another.
+
+        Batches that were merged can't be told apart any more, so a bound among them is an error.
+        """
         merged = self._committed("merged")[-1:]
-        batches = [b for b in self._committed("batch") if not merged or b > merged[0]]
-        names = [*(f"merged={m}" for m in merged), *(f"batch={b}" for b in batches)]
+        if merged and (0 <= after < merged[0] or (until is not None and 0 <= until < merged[0])):
+            raise ValueError(f"{self.root}: batches up to {merged[0]} are merged and can't be read apart")
+        names = [f"merged={m}" for m in merged if after < m and until != -1]
+        names += [f"batch={b}" for b in self._committed("batch") if b > max([after, *merged]) and (until is None or b <= until)]
         if not names:
-            return self.combine(self.spark.createDataFrame([], self.schema))
-        return self.combine(self.spark.read.schema(self.schema).parquet(*[join_path(self.root, n) for n in names]))
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[join_path(self.root, n) for n in names])
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """All rows so far, or up to a batch, combined."""
+        return self.combine(self.rows(until=until))
 
     def merge(self) -> None:
         """Store the combined rows, and delete the files they replace if this object wrote them.

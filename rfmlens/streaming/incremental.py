@@ -26,6 +26,7 @@ from rfmlens.operators.scoring import rfm_metrics, score_customers
 from rfmlens.operators.upserts import pick_per_key
 from rfmlens.plans.storage import ChangeTable, VersionedTable, join_path
 from rfmlens.sources.tables import RawTables
+from rfmlens.streaming.quartiles import LiveQuartiles
 
 _PERSON = "customer_unique_id"
 
@@ -110,13 +111,17 @@ class LiveTables:
         self.metrics = VersionedTable(spark, join_path(root, "person_metrics"))
         self.scored = VersionedTable(spark, join_path(root, "rfm"))
         self.daily = VersionedTable(spark, join_path(root, "daily_trend"))
+        self.quartiles = LiveQuartiles(self.orders, self.payments, self.accounts, join_path(root, "quartiles"))
 
     def facts(self) -> DataFrame:
         """The order facts of everything that has arrived."""
         return assemble_order_facts(self.orders.read(), self.accounts.read().drop("ingest_seq"), self.payments.read(), self.lines.read())
 
     def merge(self) -> None:
-        """Combine what many small batches appended."""
+        """Combine what many small batches appended. Quartiles, if kept, take it in first."""
+        if self.quartiles.started():
+            self.quartiles.update()
+            self.quartiles.merge()
         for table in (self.orders, self.payments, self.lines, self.accounts):
             table.merge()
 

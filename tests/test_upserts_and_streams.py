@@ -7,10 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from rfmlens.operators.cleaning import clean_customers
+from rfmlens.functions import blank_to_null
+from rfmlens.operators.cleaning import clean_customers, delivered_orders
 from rfmlens.operators.facts import order_facts
 from rfmlens.operators.reports import daily_trend
-from rfmlens.operators.scoring import rfm_segments
+from rfmlens.operators.scoring import quartile_table, rfm_metrics, rfm_segments
 from rfmlens.operators.totals import payment_totals
 from rfmlens.operators.upserts import merge_versions, pick_per_key
 from rfmlens.plans.storage import ChangeTable, list_children
@@ -118,6 +119,71 @@ def test_an_earlier_record_that_arrives_late_changes_the_person(spark):
     _same(store.facts(), order_facts(raw))
 
 
+def _append(store, raw, batch, arrived):
+    """Add rows to the live tables as one batch of each stream; `arrived` picks them from each table."""
+    orders, payments, customers = (arrived(name, raw.as_dict()[name]) for name in ("purchase_orders", "order_payments", "customer_records"))
+    store.orders.append(delivered_orders(orders), batch)
+    store.payments.append(payment_totals(payments), batch)
+    person = blank_to_null("customer_unique_id").alias("customer_unique_id")
+    store.accounts.append(customers.select("customer_id", person, "customer_state", "ingest_seq"), batch)
+
+
+def _drawn(batch, seed):
+    """Rows of one of two batches; accounts and payments may follow their order."""
+    return lambda name, df: df.where(F.pmod(F.xxhash64(*df.columns, F.lit(name), F.lit(seed)), F.lit(2)) == batch)
+
+
+@pytest.mark.parametrize("tables", ["hand-made", "odd"])
+def test_live_quartiles_equal_those_of_all_persons(spark, monkeypatch, tables):
+    raw = raw_tables(spark) if tables == "hand-made" else read_raw_parquet(spark, f"{data_root()}/odd")
+    store = inc.LiveTables(spark, _fresh("quartiles"))
+    _append(store, raw, 0, _drawn(0, 5))
+    store.quartiles.update()
+    _append(store, raw, 1, _drawn(1, 5))
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:  # an update that breaks off runs again
+        patch.setattr(store.quartiles.progress, "append", fail)
+        with pytest.raises(OSError):
+            store.quartiles.update()
+    store.merge()
+    assert store.quartiles.read().collect() == quartile_table(rfm_metrics(order_facts(raw))).collect()
+
+
+def test_a_quartile_update_touches_only_changed_persons(spark):
+    raw = read_raw_parquet(spark, f"{data_root()}/sf0.001")
+    late = order_facts(raw).where("customer_unique_id is not null").agg(F.min("order_id")).first()[0]
+    store = inc.LiveTables(spark, _fresh("touched"))
+    _append(store, raw, 0, lambda name, df: df.where(F.col("order_id") != late) if name == "order_payments" else df)
+    store.quartiles.update()
+    _append(store, raw, 1, lambda name, df: df.where(F.col("order_id") == late) if name == "order_payments" else df.limit(0))
+    store.quartiles.update()
+    assert store.quartiles.sums.rows(0, 1).count() == 1
+    assert 1 <= store.quartiles.values.rows(0, 1).count() <= 6
+    assert store.quartiles.read().collect() == quartile_table(rfm_metrics(order_facts(raw))).collect()
+
+
+def test_quartiles_of_no_orders_are_null(spark):
+    quartiles = inc.LiveTables(spark, _fresh("none")).quartiles
+    assert not quartiles.started()
+    quartiles.update()
+    assert [tuple(r) for r in quartiles.read().collect()] == [(m, None, None, None) for m in ("Recency", "Frequency", "Monetary")]
+
+
+def test_merged_batches_cannot_be_read_apart(spark):
+    table = _counts(spark, _fresh("apart"))
+    for batch in range(3):
+        table.append(spark.range(1).selectExpr("id k", f"{batch + 1}L n"), batch)
+    assert [table.read(until).first()["n"] for until in (0, 1, 2)] == [1, 3, 6]
+    table.merge()
+    assert table.read(2).first()["n"] == 6
+    assert table.rows(2).isEmpty() and table.rows(until=-1).isEmpty()
+    with pytest.raises(ValueError, match="merged"):
+        table.rows(1)
+
+
 def _counts(spark, root):
     return ChangeTable(spark, root, "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
 
