@@ -1,7 +1,8 @@
 """Similarity join of texts on the Jaccard similarity of their word n-grams.
 
-MinHash signatures are cut into bands. Texts that agree in a band land in the same bucket, and
-buckets that share texts form candidate groups. Every pair of texts in a candidate group is then
+MinHash signatures are cut into bands, and texts that agree in a band land in the same bucket. Texts
+that share half of their words also meet there by chance. Whole signatures tell them apart, so they
+tie no buckets together. What is left forms candidate groups, and every pair of texts in a group is
 compared on the full n-gram sets, in blocks of bounded size.
 
 Exact copies are folded into one text before anything is compared, and no step writes a row per
@@ -26,6 +27,10 @@ from rfmlens.llm.words import hash_windows, hash_words, mix, slices
 #: Texts, and n-grams, that one side of a comparison block holds on average.
 BLOCK_TEXTS = 256
 BLOCK_GRAMS = 2_000_000
+#: Hash functions of a signature at most, and texts of a bucket that one task compares by signature.
+#: Larger buckets are taken whole as candidates, which costs time but no links.
+MOST_HASHES = 256
+BUCKET_TEXTS = 4096
 
 
 def choose_banding(similarity: float, recall: float, most_hashes: int = 64) -> tuple[int, int]:
@@ -36,9 +41,10 @@ def choose_banding(similarity: float, recall: float, most_hashes: int = 64) -> t
     """
     best = None
     for rows in range(1, most_hashes + 1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
-        if bands * rows <= most_hashes:
-            best = bands, rows
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-(similarity**rows)))
+        if bands * rows > most_hashes:
+            break
+        best = bands, rows
     if best is None:
         raise ValueError(f"no banding within {most_hashes} hash functions reaches recall {recall}")
     return best
@@ -66,30 +72,71 @@ def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows, grams
 
 
-def band_texts(texts: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
-    """Add the band hashes of every text: (key, doc_id, text) to (key, doc_id, bands)."""
-    seeds = np.random.default_rng(20_240_229).integers(1, 2**63, size=(bands, rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+def sign_texts(texts: DataFrame, width: int, hashes: int) -> DataFrame:
+    """MinHash signature of every text with words, a byte per hash function: (key, doc_id, signature)."""
+    seeds = np.random.default_rng(20_240_229).integers(1, 2**63, size=hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 row, grams = shingles(part.column("text"), width)
                 begins = np.flatnonzero(np.diff(row, prepend=-1))
-                hashes = np.zeros((len(begins), bands), dtype=np.uint64)
-                for band in range(bands if len(begins) else 0):
-                    for seed in seeds[band]:
-                        hashes[:, band] = mix(hashes[:, band] + np.minimum.reduceat(grams * seed, begins))
-                    hashes[:, band] += np.uint64(band)
+                signatures = np.empty((len(begins), hashes), dtype=np.uint8)
+                for i, seed in enumerate(seeds if len(begins) else []):
+                    signatures[:, i] = np.minimum.reduceat(grams * seed, begins).astype(np.uint8)
                 found = pa.array(row[begins], type=pa.int64())
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(begins) + 1, dtype=np.int32) * bands), pa.array(hashes.ravel().view(np.int64))
-                )
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(found), part.column("doc_id").take(found), lists], ["key", "doc_id", "bands"]
+                    [part.column("key").take(found), part.column("doc_id").take(found), pa.array([x.tobytes() for x in signatures], type=pa.binary())],
+                    ["key", "doc_id", "signature"],
                 )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("key", "doc_id", "text").mapInArrow(sign, f"key long, doc_id {kind}, bands array<long>")
+    return texts.select("key", "doc_id", "text").mapInArrow(sign, f"key long, doc_id {kind}, signature binary")
+
+
+def group_signatures(signatures: np.ndarray, similarity: float) -> np.ndarray:
+    """Number the rows of a bucket so that texts of at least this similarity get the same number.
+
+    A text is compared with all others unless it is close to one that was. Jaccard distances keep the
+    triangle inequality, so all that is similar to a spared text lies near the text that spared it.
+    Both bounds leave room for the error of the estimates.
+    """
+    close = 1 - (1 - similarity) / 2
+    near = 1 - (1 - similarity) * 3 / 2 - 3 / math.sqrt(signatures.shape[1])
+    spared, group = np.zeros(len(signatures), dtype=bool), np.arange(len(signatures))
+    for text in range(len(signatures)):
+        if not spared[text]:
+            alike = np.count_nonzero(signatures == signatures[text], axis=1) / signatures.shape[1]
+            spared |= alike >= close
+            joined = np.unique(group[alike >= near])
+            if len(joined) > 1:
+                group[np.isin(group, joined)] = joined[0]
+    return group
+
+
+def candidate_groups(signed: DataFrame, similarity: float, bands: int, rows: int) -> DataFrame:
+    """Texts that may be similar, as (node, root): similar texts have the same root.
+
+    `signed` has one row per `key` with its `signature`. Texts without a candidate are left out.
+    """
+    band = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda i: F.xxhash64(i, F.substr("signature", i * rows + 1, F.lit(rows))))
+    buckets = signed.select(F.col("key").alias("node"), F.explode(band).alias("hub"))
+    crowded = buckets.groupBy("hub").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("texts")).where("n > 1")
+    different = crowded.groupBy("n", "texts").agg(F.min("hub").alias("hub"))  # copies meet in many buckets of the same texts
+    members = materialize(buckets.join(different.select("hub", "n"), "hub"))
+
+    def link(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("node")
+        signatures = np.frombuffer(b"".join(bucket["signature"].to_pylist()), dtype=np.uint8).reshape(len(bucket), -1)
+        group = group_signatures(signatures, similarity)
+        node = bucket["node"].to_numpy()
+        shared = np.bincount(group)[group] > 1
+        return pa.table({"node": node[shared], "hub": node[group][shared]})
+
+    signatures = signed.select(F.col("key").alias("node"), "signature")
+    linked = members.where(F.col("n") <= BUCKET_TEXTS).join(signatures, "node").select("node", "hub", "signature")
+    linked = linked.groupBy("hub").applyInArrow(link, "node long, hub long")
+    return components(materialize(linked.unionByName(members.where(F.col("n") > BUCKET_TEXTS).select("node", "hub"))))
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -170,15 +217,13 @@ def similar_texts(
     with a higher one. A text of fewer than `width` words only matches texts of the same words. A
     document without a word (null, empty, blank) is alone in its class and has the key null.
     """
-    bands, rows = choose_banding(similarity, recall)
+    bands, rows = choose_banding(similarity, recall, MOST_HASHES)
     texts = docs.select(text_key(F.col("text")).alias("key"), "doc_id", "text")
-    signed = materialize(band_texts(texts.where("key is not null"), width, bands, rows))
+    signed = materialize(sign_texts(texts.where("key is not null"), width, bands * rows))
     copies = materialize(
-        signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), F.first("bands").alias("bands"))
+        signed.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"), F.first("signature").alias("signature"))
     )
-    buckets = copies.select(F.col("key").alias("node"), F.explode("bands").alias("hub"))
-    crowded = buckets.groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
-    groups = components(materialize(buckets.join(crowded, "hub")))
+    groups = candidate_groups(copies, similarity, bands, rows)
 
     chosen = groups.join(copies.select(F.col("key").alias("node"), "doc_id"), "node")
     chosen = materialize(chosen.select(F.col("node").alias("key"), F.col("doc_id").alias("first_id"), "root"))

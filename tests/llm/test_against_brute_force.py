@@ -248,3 +248,39 @@ def test_pipeline_drops_and_redacts_what_it_should(spark, tmp_path):
     assert kept.where("doc_id = 123").first()["text"].endswith(" [secret]")
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert mix.count() and {r.doc_id for r in mix.select("doc_id").collect()} <= ids["secrets"]
+
+
+def test_texts_that_share_half_their_words_are_no_candidates(spark):
+    rng = random.Random(11)
+    shared = [f"shared{i}" for i in range(100)]
+    for n in (300, 1200):
+        rows = [(i, " ".join([*shared, *(f"own{rng.random()}" for _ in range(100))])) for i in range(n)]
+        signed = near_duplicates.sign_texts(spark.createDataFrame(rows, "key long, text string").withColumn("doc_id", F.col("key")), 5, 210)
+        groups = near_duplicates.candidate_groups(signed, 0.8, 30, 7)
+        pairs = groups.groupBy("root").count().agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0]
+        assert (pairs or 0) <= n / 100
+
+
+def test_nearly_all_pairs_just_above_the_limit_are_found(spark):
+    """Made-up pairs of 200 words. One replaced word changes five of 196 n-grams; four leave a similarity of 0.81."""
+    rng = random.Random(12)
+    rows = []
+    for pair in range(600):
+        words = [f"w{rng.random()}" for _ in range(200)]
+        changed = [f"new{pair}" if i in (30, 80, 130, 180) else w for i, w in enumerate(words)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(changed))]
+    found = near_duplicates.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_links = 1 and class_id = doc_id - doc_id % 2").count() >= 0.99 * len(rows)
+
+
+def test_chains_of_similar_signatures_stay_together():
+    rng = np.random.default_rng(13)
+    chain = [rng.integers(0, 256, 210, dtype=np.uint8)]
+    for _ in range(60):
+        step = chain[-1].copy()
+        step[rng.choice(210, 40, replace=False)] += 1
+        chain.append(step)
+    others = rng.integers(0, 256, (40, 210), dtype=np.uint8)
+    order = rng.permutation(101)
+    group = near_duplicates.group_signatures(np.vstack([chain, others])[order], 0.8)
+    assert len(set(group[order < 61])) == 1 and len(set(group)) == 41
