@@ -109,7 +109,10 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ask(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Send the words and pairs of each chunk, with their counts in training texts, by hash range."""
+    """Send the words and pairs of each chunk, with their counts in training texts, by hash range.
+
+    Ranges without a key get nothing, so a chunk never sends more packets than it has different keys.
+    """
     borders = np.array([i * 2**64 // shards for i in range(1, shards)], dtype=np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +126,7 @@ def _ask(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     ends = [0, *np.searchsorted(keys, borders), len(keys)]
                     yield pa.RecordBatch.from_pylist([
                         {"shard": kind * shards + i, "chunk": record["chunk"], "keys": pack_sorted(keys[a:b]), "counts": pack(counts[a:b])}
-                        for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False))
+                        for i, (a, b) in enumerate(zip(ends, ends[1:], strict=False)) if a < b
                     ], schema=pa.schema([("shard", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
     return ask

@@ -7,7 +7,7 @@ import itertools
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -276,15 +276,60 @@ def test_full_license_texts_and_reserved_rights(spark):
     assert (found["MIT/mine"], found["MIT/theirs"], found["MIT/apache"]) == (licenses.RESERVED, "MIT", "Apache-2.0")
 
 
-def test_language_model_base_matches_and_chances_add_up(docs, texts):
+def test_language_model_equals_plain_counting(docs, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_KEYS", 100)  # many hash ranges, some of them empty
     held_out = F.coalesce(F.col("doc_id") % 5 == 2, F.lit(False))
     found = language_model.score_texts(docs, held_out).collect()
     tokens = [(i, i is not None and i % 5 == 2, [*WORD.findall((t or "").lower()), None]) for i, t, *_ in texts]
+    pairs = [list(zip([None, *words], words, strict=False)) for _, _, words in tokens]
     counts = Counter(w for _, out, words in tokens if not out for w in words)
+    pair_counts = Counter(p for (_, out, _), found_pairs in zip(tokens, pairs, strict=True) if not out for p in found_pairs)
     total = sum(counts.values())
+    by_chance = 1 / (len(counts) + 1)
+
+    def chances(before, word, both, n):
+        by_word = word / n
+        return both / before if before else by_word, by_word
+
+    cells = defaultdict(Counter)  # counts without the text at hand, by how often the word before is left
+    for (_, out, words), in_text in zip(tokens, pairs, strict=True):
+        own, own_pairs = Counter(words), Counter(in_text)
+        for before, word in [] if out else in_text:
+            left = counts[before] - own[before]
+            both = pair_counts[before, word] - own_pairs[before, word]
+            rounded = [2 ** (round(2 * math.log2(x)) / 2) if x else 0 for x in chances(left, counts[word] - own[word], both, total - len(words))]
+            cells[int(math.log2(left + 1))][tuple(rounded)] += 1
+    weights = {}
+    for bucket, cell in cells.items():
+        mixed = [1 / 3] * 3
+        for _ in range(100):
+            gained = [0.0] * 3
+            for estimates, n in cell.items():
+                parts = [w * x for w, x in zip(mixed, [*estimates, by_chance], strict=True)]
+                gained = [g + n * x / sum(parts) for g, x in zip(gained, parts, strict=True)]
+            mixed = [g / sum(cell.values()) for g in gained]
+        weights[bucket] = mixed
+
+    def score(in_text):
+        result = 0
+        for before, word in in_text:
+            mixed = weights.get(int(math.log2(counts[before] + 1)), [0, 0.9, 0.1])
+            estimates = [*chances(counts[before], counts[word], pair_counts[before, word], total), by_chance]
+            result += math.log10(sum(w * x for w, x in zip(mixed, estimates, strict=True)))
+        return result
+
     expected = {i: sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words) for i, _, words in tokens}
+    mixed_scores = {i: score(in_text) for (i, _, _), in_text in zip(tokens, pairs, strict=True)}
     assert len(found) == len(texts) and all(r.base_score == pytest.approx(expected[r.doc_id]) for r in found)
-    assert all(r.score <= 0 and r.train_tokens == total for r in found)
+    assert all(r.train_tokens == total for r in found)
+    assert all(r.score == pytest.approx(mixed_scores[r.doc_id], rel=1e-3) for r in found)
+
+
+def test_chunks_send_no_more_packets_than_keys():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["a b a b c", "b c d"], "held_out": [False, True]})
+    chunk = next(language_model._encode(iter([batch]))).to_pylist()
+    sent = language_model._ask(100_000)(iter([pa.RecordBatch.from_pylist([{**chunk[0], "chunk": 0}])]))
+    assert sum(len(packets) for packets in sent) <= 5 + 9  # different words and pairs, ends included
 
 
 def test_empty_tables(spark):
